@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import cleaning, features, lookups
 from fareline.plans import dashboards, loadruns, process, quality, warehouse
-from fareline.schema import PROCESSED_COLUMNS, SOURCE_COLUMNS, TRIP_COLUMNS
+from fareline.schema import (
+    PROCESSED_COLUMNS,
+    RAW_TRIP_COLUMNS,
+    SOURCE_COLUMNS,
+    TRIP_COLUMNS,
+    ZONE_COLUMNS,
+)
 from fareline.session import fresh_dir
 from fareline.sources import tables
 
@@ -339,3 +345,78 @@ def run_history_summary(spark, data_dir):
 
 def resume_backfill(spark, data_dir):
     return loadruns.resume_backfill(_requests(spark, data_dir), _loaded(spark, data_dir))
+
+
+# ------------------------------------------------------------------ raw lake
+
+def land_raw_months(spark, data_dir, years="2020", months=("01", "02")):
+    """Land the requested months of both raw layouts into a new lake; return its rows."""
+    from fareline.plans import lake
+    path = fresh_dir(spark, "lake")
+    lake.land_raw_months(tables.read_all_trips(spark, data_dir), path, years, months)
+    return lake.read_lake(spark, path)
+
+
+def seed_zone_lookup(spark, data_dir):
+    """Seed the zone lookup into a new location; return the stored copy."""
+    from fareline.plans import lake
+    path = fresh_dir(spark, "zone-lookup")
+    lake.seed_zone_lookup(spark, _zones(spark, data_dir), path)
+    return tables.read_zone_csv(spark, path).select(*ZONE_COLUMNS)
+
+
+# ------------------------------------------------------------------ streams
+
+def _landed_lake(spark, data_dir) -> str:
+    """Land every month of trip_records into a new raw lake; the streams read it."""
+    from fareline.plans import lake
+    path = fresh_dir(spark, "lake")
+    lake.land_all_months(_trips(spark, data_dir), path)
+    return path
+
+
+def incremental_trip_load(spark, data_dir, max_files_per_trigger=4):
+    from fareline.streaming import trips as streams
+    lake_path = _landed_lake(spark, data_dir)
+    table, ckpt = fresh_dir(spark, "analysis"), fresh_dir(spark, "checkpoint")
+    streams.incremental_trip_load(
+        streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
+        _zones(spark, data_dir), table, ckpt)
+    return warehouse.read_analysis_table(spark, table, PROCESSED_COLUMNS + SOURCE_COLUMNS)
+
+
+def stream_zone_hour_counts(spark, data_dir, max_files_per_trigger=4):
+    from fareline.streaming import trips as streams
+    lake_path = _landed_lake(spark, data_dir)
+    table, ckpt = fresh_dir(spark, "zone-hours"), fresh_dir(spark, "checkpoint")
+    streams.zone_hour_counts(streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
+                             table, ckpt)
+    return streams.read_zone_hour_counts(spark, table).select(
+        "window_start", "PULocationID", "trips")
+
+
+def stream_watermark_hour_counts(spark, data_dir, max_files_per_trigger=1):
+    from fareline.streaming import trips as streams
+    lake_path = _landed_lake(spark, data_dir)
+    table, ckpt = fresh_dir(spark, "hours"), fresh_dir(spark, "checkpoint")
+    streams.watermarked_hour_counts(
+        streams.read_trip_stream(spark, lake_path, max_files_per_trigger), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def stream_dedupe_trips(spark, data_dir, max_files_per_trigger=4):
+    from fareline.streaming import trips as streams
+    lake_path = _landed_lake(spark, data_dir)
+    table, ckpt = fresh_dir(spark, "distinct"), fresh_dir(spark, "checkpoint")
+    streams.dedupe_trips(streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
+                         table, ckpt)
+    return spark.read.parquet(table).select(*RAW_TRIP_COLUMNS)
+
+
+def stream_validate_and_quarantine(spark, data_dir, max_files_per_trigger=4):
+    from fareline.streaming import trips as streams
+    lake_path = _landed_lake(spark, data_dir)
+    table, ckpt = fresh_dir(spark, "routed"), fresh_dir(spark, "checkpoint")
+    streams.validate_and_route(streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
+                               table, ckpt)
+    return streams.read_routed(spark, table, streams.ROUTE_QUARANTINE)

@@ -230,3 +230,14 @@ QUARANTINE_INVALID_TRIPS_SQL = """SELECT tpep_pickup_datetime, tpep_dropoff_date
 FROM trip_records
 WHERE NOT (passenger_count IS NOT NULL AND coalesce(trip_distance > 0, false)
            AND coalesce(total_amount > 0, false))"""
+
+DISTINCT_RAW_TRIPS_SQL = """SELECT DISTINCT * FROM trip_records"""
+
+DUPLICATE_ROWS_BY_MONTH_SQL = """WITH c AS (SELECT source_year, source_month, count(*) AS k
+  FROM trip_records GROUP BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+    trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type,
+    fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+    congestion_surcharge, airport_fee, source_year, source_month)
+SELECT source_year, source_month, CAST(sum(k) AS BIGINT) AS n_rows, count(*) AS distinct_rows,
+  CAST(sum(k) - count(*) AS BIGINT) AS extra_copies, max(k) AS max_copies
+FROM c GROUP BY source_year, source_month"""
