@@ -420,3 +420,64 @@ def stream_validate_and_quarantine(spark, data_dir, max_files_per_trigger=4):
     streams.validate_and_route(streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
                                table, ckpt)
     return streams.read_routed(spark, table, streams.ROUTE_QUARANTINE)
+
+
+# ------------------------------------------------------------------ sketches, sample, graph
+
+def approx_distinct_routes_per_day(spark, data_dir):
+    from fareline.plans import sketches
+    return sketches.approx_distinct_routes_per_day(_valid(spark, data_dir))
+
+
+def approx_fare_quantiles_by_hour(spark, data_dir):
+    from fareline.plans import sketches
+    return sketches.approx_fare_quantiles_by_hour(_valid(spark, data_dir))
+
+
+def approx_top_routes(spark, data_dir):
+    from fareline.plans import sketches
+    return sketches.top_routes(_valid(spark, data_dir))
+
+
+def stratified_trip_sample(spark, data_dir, fraction=0.01, seed=42):
+    from fareline.plans import sketches
+    return sketches.stratified_sample(processed_trips(spark, data_dir), fraction, seed)
+
+
+def zone_flow_pagerank(spark, data_dir):
+    from fareline.plans import graph
+    from fareline.session import shared_dir
+    shared_dir(spark)
+    return graph.pagerank(graph.zone_flow_edges(_valid(spark, data_dir)))
+
+
+# ------------------------------------------------------------------ models and profiles
+
+def tip_amount_model(spark, data_dir):
+    from fareline.plans import models
+    return models.tip_amount_model(_valid(spark, data_dir))
+
+
+def trip_duration_model(spark, data_dir):
+    from fareline.plans import models
+    return models.trip_duration_model(_valid(spark, data_dir))
+
+
+def tipped_trip_classifier(spark, data_dir):
+    from fareline.plans import models
+    return models.tipped_trip_classifier(_valid(spark, data_dir))
+
+
+def zone_demand_forecast(spark, data_dir):
+    from fareline.plans import models
+    return models.zone_demand_forecast(_valid(spark, data_dir))
+
+
+def zone_demand_clusters(spark, data_dir):
+    from fareline.plans import profiles
+    return profiles.zone_demand_clusters(_valid(spark, data_dir))
+
+
+def trip_anomaly_scores(spark, data_dir):
+    from fareline.plans import profiles
+    return profiles.trip_anomaly_scores(_trips(spark, data_dir))
