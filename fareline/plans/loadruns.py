@@ -87,7 +87,7 @@ def fetch_batch_outcomes(attempts: DataFrame) -> DataFrame:
 FETCH_BATCH_OUTCOMES_SQL = """SELECT run_id, batch_year, batch_month, count(*) AS attempts,
   coalesce(bool_or(status_code = 200), false) AS loaded,
   min(started_at) FILTER (WHERE status_code = 200) AS first_success_at,
-  arg_max(status_code, started_at) AS last_status,
+  arg_max_null(status_code, started_at) AS last_status,
   sum(bytes) FILTER (WHERE status_code = 200) AS bytes_loaded
 FROM fetch_attempts GROUP BY ALL"""
 
