@@ -17,16 +17,27 @@ from fareline.schema import PICKUP, SOURCE_COLUMNS
 ROUTE = ["PULocationID", "DOLocationID"]
 
 
-def approx_distinct_routes_per_day(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct (pickup, drop-off) zone-id routes per pickup date.
-
-    HyperLogLog++ with relative standard deviation ``rsd`` (1% by default).
+def approx_distinct_routes_per_day(valid: DataFrame, method: str = "exact",
+                                   rsd: float = 0.01) -> DataFrame:
+    """Distinct (pickup, drop-off) zone-id routes per pickup date.
+
+    Routes per day are bounded by the zone pairs, so by default the count is exact: a
+    partial aggregate collapses each task's rows to distinct (date, route) keys, and a
+    second aggregate counts them per date; nothing is gathered in one place. With
+    ``method="hll"`` it is a HyperLogLog++ estimate with relative standard deviation
+    ``rsd``, whose per-group memory is fixed; at a few dozen routes a day its hash
+    collisions can cost one route, so the exact count is the default.
     """
     rows = valid.where(F.col(PICKUP).isNotNull() & F.col("PULocationID").isNotNull()
                        & F.col("DOLocationID").isNotNull())
-    return (rows.groupBy(F.to_date(PICKUP).alias("pickup_date"))
-            .agg(F.approx_count_distinct(F.struct(*ROUTE), rsd=rsd)
-                 .cast("double").alias("routes_estimate")))
+    day = F.to_date(PICKUP).alias("pickup_date")
+    if method == "hll":
+        return (rows.groupBy(day)
+                .agg(F.approx_count_distinct(F.xxhash64(*ROUTE), rsd=rsd)
+                     .cast("double").alias("routes_estimate")))
+    pairs = rows.select(day, *ROUTE).distinct()
+    return pairs.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).cast("double").alias("routes_estimate"))
 
 
 def approx_fare_quantiles_by_hour(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
