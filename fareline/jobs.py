@@ -481,3 +481,9 @@ def zone_demand_clusters(spark, data_dir):
 def trip_anomaly_scores(spark, data_dir):
     from fareline.plans import profiles
     return profiles.trip_anomaly_scores(_trips(spark, data_dir))
+
+
+def backfill_all_months_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed rows of every source month of both raw layouts, without writing them."""
+    raw = tables.read_all_trips(spark, data_dir)
+    return process.process_trips(raw, _zones(spark, data_dir), keep=tuple(SOURCE_COLUMNS))
