@@ -17,27 +17,46 @@ def load_zones(zones: DataFrame) -> DataFrame:
     return zones.select(ZONE_KEY, ZONE_NAME)
 
 
-def zone_dimension(zones: DataFrame, fact_key: str, attributes: dict[str, str],
-                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Lookup rows keyed by their integer id under the fact table's key name.
+def zone_dimension(zones: DataFrame, columns: list[str],
+                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Lookup rows keyed by their integer id (column ``_zone_id``), and whether they are
+    small enough to broadcast (checked once, by counting at most ``max_rows + 1`` rows).
 
-    ``attributes`` maps lookup columns to output names. Rows whose id is not an integer
-    can never match and are dropped. Duplicate ids are kept, so a join multiplies rows
-    exactly as a plain left join would.
+    Rows whose id is not an integer can never match and are dropped. Duplicate ids are
+    kept, so a join multiplies rows exactly as a plain left join would.
     """
-    dim = (zones.select(integer_or_null(F.col(ZONE_KEY)).alias(fact_key),
-                        *[F.col(src).alias(dst) for src, dst in attributes.items()])
-           .where(F.col(fact_key).isNotNull()))
-    return bounded_broadcast(dim, max_rows, materialize=False)
+    dim = (zones.select(integer_or_null(F.col(ZONE_KEY)).alias("_zone_id"), *columns)
+           .where(F.col("_zone_id").isNotNull()))
+    checked = bounded_broadcast(dim, max_rows, materialize=False)
+    return dim, checked is not dim
+
+
+def _role(dim: DataFrame, small: bool, fact_key: str, attributes: dict[str, str]) -> DataFrame:
+    side = dim.select(F.col("_zone_id").alias(fact_key),
+                      *[F.col(src).alias(dst) for src, dst in attributes.items()])
+    return F.broadcast(side) if small else side
+
+
+def attach_zones(trips: DataFrame, zones: DataFrame,
+                 roles: list[tuple[str, dict[str, str]]], drop_keys: bool) -> DataFrame:
+    """Left-join lookup attributes onto trips once per role (fact key, attributes).
+
+    Unmatched and null keys get nulls. The lookup's size is checked once for all roles.
+    """
+    needed = sorted({src for _, attrs in roles for src in attrs})
+    dim, small = zone_dimension(zones, needed)
+    out = trips
+    for fact_key, attrs in roles:
+        out = out.join(_role(dim, small, fact_key, attrs), on=fact_key, how="left")
+        if drop_keys:
+            out = out.drop(fact_key)
+    return out
 
 
 def attach_zone(trips: DataFrame, zones: DataFrame, fact_key: str,
                 attributes: dict[str, str], drop_key: bool = True) -> DataFrame:
     """Left-join lookup attributes onto trips by ``fact_key``; unmatched trips get nulls."""
-    joined = trips.join(zone_dimension(zones, fact_key, attributes), on=fact_key, how="left")
-    if drop_key:
-        joined = joined.drop(fact_key)
-    return joined
+    return attach_zones(trips, zones, [(fact_key, attributes)], drop_key)
 
 
 def enrich_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -46,14 +65,14 @@ def enrich_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Column order is kept: the remaining trip columns, then the two names.
     """
     keep = [c for c in trips.columns if c not in ("PULocationID", "DOLocationID")]
-    out = attach_zone(trips, zones, "PULocationID", {ZONE_NAME: "pickup_location"})
-    out = attach_zone(out, zones, "DOLocationID", {ZONE_NAME: "dropoff_location"})
+    out = attach_zones(trips, zones, [("PULocationID", {ZONE_NAME: "pickup_location"}),
+                                      ("DOLocationID", {ZONE_NAME: "dropoff_location"})],
+                       drop_keys=True)
     return out.select(*keep, "pickup_location", "dropoff_location")
 
 
 def attach_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add pickup_borough and dropoff_borough, keeping the zone ids."""
-    out = attach_zone(trips, zones, "PULocationID", {"Borough": "pickup_borough"},
-                      drop_key=False)
-    return attach_zone(out, zones, "DOLocationID", {"Borough": "dropoff_borough"},
-                       drop_key=False)
+    return attach_zones(trips, zones, [("PULocationID", {"Borough": "pickup_borough"}),
+                                       ("DOLocationID", {"Borough": "dropoff_borough"})],
+                        drop_keys=False)

@@ -80,19 +80,20 @@ def distinct_raw_trips(raw: DataFrame) -> DataFrame:
 def unmatched_zone_ids(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids of valid trips, by role, that no lookup row names; null ids included.
 
-    Trips are first counted per id (a few hundred rows), and only those counts meet
-    the lookup, in an anti join against its distinct integer ids.
+    One scan emits each trip's two (role, id) pairs, a partial aggregate counts them
+    (a few hundred rows), and only those counts meet the lookup, in an anti join against
+    its distinct integer ids, broadcast after a size check.
     """
     known = bounded_broadcast(
         zones.select(integer_or_null(F.col("LocationID")).alias("location_id"))
         .where(F.col("location_id").isNotNull()).distinct())
-    parts = []
-    for role, col in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
-        counted = valid.groupBy(F.col(col).alias("location_id")).agg(
-            F.count(F.lit(1)).alias("trips"))
-        parts.append(counted.join(known, on="location_id", how="left_anti")
-                     .select(F.lit(role).alias("role"), "location_id", "trips"))
-    return parts[0].unionByName(parts[1])
+    roles = F.explode(F.array(
+        F.struct(F.lit("pickup").alias("role"), F.col("PULocationID").alias("location_id")),
+        F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id"))))
+    counted = (valid.select(roles.alias("r")).select("r.role", "r.location_id")
+               .groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips")))
+    return counted.join(known, on="location_id", how="left_anti").select(
+        "role", "location_id", "trips")
 
 
 UNMATCHED_ZONE_IDS_SQL = f"""WITH {VALID_TRIPS_VIEW},
