@@ -1,23 +1,32 @@
-"""Scan monthly trip files straight from their web addresses, in parallel on executors.
-
-Each requested (year, month) becomes one row with its address; the rows are spread
-one per task and every task downloads its file (up to ``attempts`` tries), reads it
-with Arrow and emits its rows conformed to the raw schema. A task emits nothing until
-its download is complete, so a retried task never duplicates rows.
+"""Fetch monthly trip files from their web addresses into the lake, in parallel.
+
+Each requested (year, month) becomes one row with its address. The rows are spread one
+per task; every task streams its file, with up to ``attempts`` tries, into a landing
+folder on shared storage and reports what it landed. The landed files are then read by
+Spark's own Parquet reader, so a large monthly file is split by row groups across many
+tasks instead of being held by the task that fetched it. Only finished downloads are
+given their final name, so a retried task never exposes a partial file.
 """
 
 from __future__ import annotations
 
-import io
+import hashlib
 import sys
 import time
-import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.schema import RAW_TRIP_SCHEMA
+from fareline.schema import SOURCE_COLUMNS
+from fareline.sources.tables import conform_trips
+
+_CHUNK = 8 * 1024 * 1024
+
+FETCH_SCHEMA = ("year int, month int, url string, path string, bytes bigint, "
+                "attempts int, error string")
+
 
 class FetchError(RuntimeError):
     """A monthly file that could not be downloaded after every attempt."""
@@ -29,84 +38,88 @@ def url_column(template: str, year: str = "year", month: str = "month") -> F.Col
     return F.format_string(fmt, F.col(year), F.col(month))
 
 
-def http_get(url: str, timeout: float) -> bytes:
-    """Download one address; any status other than 200 is an error."""
-    with urllib.request.urlopen(url, timeout=timeout) as resp:
-        status = getattr(resp, "status", None)
-        if status is not None and status != 200:
-            raise FetchError(f"status {status} for {url}")
-        return resp.read()
-
-
-def _conform_arrow(table, year: int, month: int):
-    """Cast an Arrow table of any raw layout to the raw schema, by column name."""
-    import pyarrow as pa
-
-    arrays = []
-    n = table.num_rows
-    for field in RAW_TRIP_SCHEMA.fields:
-        name = field.name
-        if name == "source_year":
-            arrays.append(pa.array([year] * n, pa.int32()))
-            continue
-        if name == "source_month":
-            arrays.append(pa.array([month] * n, pa.int32()))
-            continue
-        target = {"LongType": pa.int64(), "DoubleType": pa.float64(), "StringType": pa.string(),
-                  "TimestampNTZType": pa.timestamp("us")}[type(field.dataType).__name__]
-        if name not in table.column_names:
-            if name in ("congestion_surcharge", "airport_fee"):
-                arrays.append(pa.nulls(n, target))
-                continue
-            raise KeyError(f"required column {name} missing from the file")
-        col = table.column(name)
-        if pa.types.is_timestamp(col.type) and col.type.tz:
-            # Zoned times are instants; their UTC wall clock is the meter's local time.
-            col = col.cast(pa.timestamp("us", tz="UTC")).cast(pa.int64()).cast(pa.timestamp("us"))
-        arrays.append(col.cast(target, safe=False))
-    names = [f.name for f in RAW_TRIP_SCHEMA.fields]
-    return pa.Table.from_arrays(arrays, names=names)
-
-
-def _fetch_partition(attempts: int, timeout: float, on_missing: str,
-                     getter: Callable[[str, float], bytes]):
+def http_get(url: str, timeout: float):
+    """Open one address for reading; any HTTP status other than 200 is an error."""
+    import urllib.request
+    resp = urllib.request.urlopen(url, timeout=timeout)
+    status = getattr(resp, "status", None)
+    if status is not None and status != 200:
+        resp.close()
+        raise FetchError(f"status {status} for {url}")
+    return resp
+
+
+def _copy(source, out) -> int:
+    """Stream a response (or bytes) into an output stream; return the byte count."""
+    if isinstance(source, (bytes, bytearray)):
+        out.write(source)
+        return len(source)
+    total = 0
+    with source:
+        while True:
+            chunk = source.read(_CHUNK)
+            if not chunk:
+                return total
+            out.write(chunk)
+            total += len(chunk)
+
+
+def _fetch_tasks(landing: str, attempts: int, timeout: float,
+                 getter: Callable[[str, float], object]):
     def run(batches: Iterator) -> Iterator:
-        import pyarrow.parquet as pq
-
+        import pyarrow as pa
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(landing)
+        arrow_schema = pa.schema([("year", pa.int32()), ("month", pa.int32()),
+                                  ("url", pa.string()), ("path", pa.string()),
+                                  ("bytes", pa.int64()), ("attempts", pa.int32()),
+                                  ("error", pa.string())])
         for batch in batches:
-            rows = batch.to_pylist()
-            for row in rows:
+            out = {k: [] for k in ("year", "month", "url", "path", "bytes", "attempts", "error")}
+            for row in batch.to_pylist():
                 url, year, month = row["url"], int(row["year"]), int(row["month"])
-                payload, error = None, None
+                digest = hashlib.sha1(url.encode()).hexdigest()[:16]
+                folder = f"{root}/{year:04d}-{month:02d}"
+                final = f"{folder}/{digest}.parquet"
+                filesystem.create_dir(folder, recursive=True)
+                size, error, used = None, None, 0
                 for attempt in range(1, attempts + 1):
+                    used = attempt
+                    partial = f"{folder}/.{digest}.{uuid.uuid4().hex}.partial"
                     try:
-                        payload = getter(url, timeout)
+                        with filesystem.open_output_stream(partial) as sink:
+                            size = _copy(getter(url, timeout), sink)
+                        filesystem.move(partial, final)
+                        error = None
                         break
-                    except Exception as exc:  # network, status and file errors all retry
-                        error = exc
+                    except Exception as exc:  # network, status and storage errors all retry
+                        size, error = None, f"{type(exc).__name__}: {exc}"
+                        try:
+                            filesystem.delete_file(partial)
+                        except Exception:
+                            pass
                         if attempt < attempts:
                             time.sleep(min(2 ** attempt, 30) * 0.1)
-                if payload is None:
-                    if on_missing == "skip":
-                        continue
-                    raise FetchError(f"batch {year:04d}-{month:02d} not fetched after "
-                                     f"{attempts} attempts from {url}: {error}")
-                table = pq.read_table(io.BytesIO(payload))
-                yield from _conform_arrow(table, year, month).to_batches(max_chunksize=65_536)
+                landed = f"{landing}/{year:04d}-{month:02d}/{digest}.parquet"
+                for key, value in (("year", year), ("month", month), ("url", url),
+                                   ("path", landed if error is None else None), ("bytes", size),
+                                   ("attempts", used), ("error", error)):
+                    out[key].append(value)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
     return run
 
 
-def scan_remote_months(batches: DataFrame, url_template: str | None = None,
-                       attempts: int = 3, timeout: float = 120.0, on_missing: str = "error",
-                       getter: Callable[[str, float], bytes] = http_get) -> DataFrame:
-    """Raw trip rows of every (year, month) batch, downloaded by executors in parallel.
+def fetch_to_landing(batches: DataFrame, landing: str, url_template: str | None = None,
+                     attempts: int = 3, timeout: float = 120.0,
+                     getter: Callable[[str, float], object] = http_get) -> DataFrame:
+    """Download every batch's file into ``landing`` (a URI on shared storage).
 
     ``batches`` has integer ``year`` and ``month`` columns and either a ``url`` column
     or a ``url_template`` such as ``"https://host/trips_{year}-{month}.parquet"``
-    (zero-padded). A batch may list several addresses; repeats are fetched once.
-    With ``on_missing="error"`` a batch that fails every attempt fails the job and the
-    error names it; with ``"skip"`` it contributes no rows. One task per file: the
-    number of files is the number of requested months, which the size check bounds.
+    (zero-padded). Repeated addresses are fetched once. Returns one row per address:
+    year, month, url, landed path (null on failure), bytes, attempts used and the last
+    error. The result is materialized once, as a checkpoint in the session's folder.
     """
     if "url" not in batches.columns:
         if url_template is None:
@@ -119,6 +132,49 @@ def scan_remote_months(batches: DataFrame, url_template: str | None = None,
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = urls.count()
     if n == 0:
-        return batches.sparkSession.createDataFrame([], RAW_TRIP_SCHEMA)
-    return urls.repartition(n, "url").mapInArrow(
-        _fetch_partition(attempts, timeout, on_missing, getter), RAW_TRIP_SCHEMA)
+        return batches.sparkSession.createDataFrame([], FETCH_SCHEMA)
+    fetched = urls.repartition(n, "url").mapInArrow(
+        _fetch_tasks(landing.rstrip("/"), attempts, timeout, getter), FETCH_SCHEMA)
+    return fetched.checkpoint()
+
+
+def read_landed(spark: SparkSession, outcomes: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Raw rows of every landed file, conformed to the raw schema, with source month.
+
+    Files are read one by one (their layouts may differ) by Spark's Parquet reader and
+    unioned by name; the list of files has one row per fetched month.
+    """
+    from fareline.schema import RAW_TRIP_SCHEMA
+    landed = outcomes.where(F.col("path").isNotNull()).select("year", "month", "path").collect()
+    parts = []
+    for row in landed:
+        raw = spark.read.parquet(row["path"])
+        if "source_year" in raw.columns:
+            raw = raw.drop(*SOURCE_COLUMNS)
+        raw = raw.withColumns({"source_year": F.lit(row["year"]).cast("int"),
+                               "source_month": F.lit(row["month"]).cast("int")})
+        parts.append(conform_trips(raw, time_zone))
+    if not parts:
+        return spark.createDataFrame([], RAW_TRIP_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def scan_remote_months(batches: DataFrame, landing: str, url_template: str | None = None,
+                       attempts: int = 3, timeout: float = 120.0, on_missing: str = "error",
+                       getter: Callable[[str, float], object] = http_get) -> DataFrame:
+    """Download the batches' files into ``landing`` and return their raw rows.
+
+    With ``on_missing="error"`` a batch whose file failed every attempt fails the job
+    and the error names it; with ``"skip"`` it contributes no rows.
+    """
+    spark = batches.sparkSession
+    outcomes = fetch_to_landing(batches, landing, url_template, attempts, timeout, getter)
+    if on_missing == "error":
+        failed = outcomes.where(F.col("path").isNull()).orderBy("year", "month").collect()
+        if failed:
+            names = ", ".join(f"{r['year']:04d}-{r['month']:02d} ({r['error']})" for r in failed)
+            raise FetchError(f"not fetched after {attempts} attempts: {names}")
+    return read_landed(spark, outcomes)

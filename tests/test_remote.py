@@ -33,7 +33,7 @@ def test_scan_conforms_both_layouts(spark, tmp_path):
     batches = spark.createDataFrame(
         [(2020, 1, files["m-2020-01"]), (2019, 12, files["m-2019-12"]),
          (2020, 1, files["m-2020-01"])], "year int, month int, url string")
-    rows = remote.scan_remote_months(batches)
+    rows = remote.scan_remote_months(batches, f"file://{tmp_path}/landing")
     assert rows.count() == 30
     assert rows.where(F.col("source_year") == 2019).where(
         F.col("congestion_surcharge").isNotNull()).count() == 0
@@ -55,13 +55,14 @@ def test_transient_failures_are_retried_without_duplicates(spark, tmp_path):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = _serve(spark, tmp_path)
     batches = spark.createDataFrame([(2020, 1, files["m-2020-01"])], "year int, month int, url string")
-    rows = remote.scan_remote_months(batches, getter=flaky_getter)
+    rows = remote.scan_remote_months(batches, f"file://{tmp_path}/landing", getter=flaky_getter)
     assert rows.count() == 15
 
 
 def test_missing_month_fails_naming_the_batch(spark, tmp_path):
     batches = spark.createDataFrame([(2031, 7)], "year int, month int")
     template = f"file://{tmp_path}/none-{{year}}-{{month}}.parquet"
+    landing = f"file://{tmp_path}/landing"
     with pytest.raises(Exception, match="2031-07"):
-        remote.scan_remote_months(batches, template).collect()
-    assert remote.scan_remote_months(batches, template, on_missing="skip").count() == 0
+        remote.scan_remote_months(batches, landing, template).collect()
+    assert remote.scan_remote_months(batches, landing, template, on_missing="skip").count() == 0
