@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.times import hour_start, seconds_between
+from fareline.functions.times import hour_start, micros_between, seconds_between
 from fareline.operators.broadcast import bounded_values
 from fareline.operators.lookups import attach_boroughs
 from fareline.operators.stats import lower_quantiles, mean_skip_nan, safe_ratio, sum_skip_nan
@@ -117,7 +117,7 @@ def route_travel_time_matrix(valid: DataFrame) -> DataFrame:
                          & (F.col(DROPOFF) > F.col(PICKUP))
                          & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
              .withColumn("duration_s",
-                         F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF)) / 1e6))
+                         micros_between(F.col(PICKUP), F.col(DROPOFF)) / 1e6))
     means = timed.groupBy(*pair).agg(
         _trips_col(), F.avg("duration_s").alias("avg_duration_s"),
         mean_skip_nan(F.col("trip_distance")).alias("avg_distance"))
@@ -372,8 +372,7 @@ def avg_speed_by_hour(processed: DataFrame) -> DataFrame:
     """Mean travel speed by hour of pickup over trips with a positive duration."""
     timed = (processed.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()
                              & (F.col(DROPOFF) > F.col(PICKUP)) & ~F.isnan("trip_distance"))
-             .withColumn("_h", F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
-                         / 3.6e9))
+             .withColumn("_h", micros_between(F.col(PICKUP), F.col(DROPOFF)) / 3.6e9))
     agg = timed.groupBy("hour").agg(_trips_col(), F.sum("trip_distance").alias("miles"),
                                     F.sum("_h").alias("hours"))
     return agg.withColumn("mph", safe_ratio(F.col("miles"), F.col("hours")))

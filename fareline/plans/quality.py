@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.keys import integer_or_null, strip_ws
-from fareline.functions.times import month_start
+from fareline.functions.times import micros_between, month_start, next_month_start
 from fareline.operators.broadcast import bounded_broadcast
 from fareline.operators.cleaning import (
     REASON_DISTANCE,
@@ -27,14 +27,14 @@ def trip_time_anomalies(raw: DataFrame) -> DataFrame:
     pu, do = F.col(PICKUP), F.col(DROPOFF)
     both = pu.isNotNull() & do.isNotNull()
     start = month_start(F.col("source_year"), F.col("source_month"))
-    end = F.timestamp_add("MONTH", F.lit(1), start)
+    end = next_month_start(F.col("source_year"), F.col("source_month"))
     return raw.groupBy(*MONTH).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(pu.isNull()).alias("null_pickup"),
         F.count_if(do.isNull()).alias("null_dropoff"),
         F.count_if(both & (do < pu)).alias("dropoff_before_pickup"),
         F.count_if(both & (do == pu)).alias("zero_duration"),
-        F.count_if(both & (F.timestamp_diff("MICROSECOND", pu, do) > _DAY_US)).alias("over_one_day"),
+        F.count_if(both & (micros_between(pu, do) > _DAY_US)).alias("over_one_day"),
         F.count_if(pu < start).alias("pickup_before_month"),
         F.count_if(pu >= end).alias("pickup_after_month"))
 

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.functions.times import as_utc_instant, hour_start, instant_to_wall_clock
+from fareline.functions.times import (
+    as_utc_instant,
+    hour_start,
+    instant_to_wall_clock,
+    month_start,
+    next_month_start,
+    plus_days,
+)
 from fareline.operators.cleaning import rejection_reason, valid_trips
 from fareline.plans.process import process_trips
 from fareline.schema import PICKUP, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, SOURCE_COLUMNS, TRIP_COLUMNS
@@ -90,11 +97,9 @@ def watermarked_hour_counts(stream: DataFrame, table_path: str, checkpoint: str,
     whose pickup lies within a day of their source month take part, so one far-future
     meter clock cannot push the watermark past every real hour.
     """
-    start = F.make_timestamp_ntz(F.col("source_year"), F.col("source_month"), F.lit(1),
-                                 F.lit(0), F.lit(0), F.lit(0))
-    plausible = ((F.col(PICKUP) >= F.timestamp_add("DAY", F.lit(-1), start))
-                 & (F.col(PICKUP) < F.timestamp_add("DAY", F.lit(1),
-                                                    F.timestamp_add("MONTH", F.lit(1), start))))
+    start = month_start(F.col("source_year"), F.col("source_month"))
+    end = next_month_start(F.col("source_year"), F.col("source_month"))
+    plausible = ((F.col(PICKUP) >= plus_days(start, -1)) & (F.col(PICKUP) < plus_days(end, 1)))
     events = (valid_trips(stream).where(F.col(PICKUP).isNotNull() & plausible)
               .select(as_utc_instant(F.col(PICKUP)).alias("event_time")))
     counts = (events.withWatermark("event_time", lateness)

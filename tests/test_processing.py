@@ -157,3 +157,34 @@ def test_flagship_plan_is_scan_filter_two_broadcasts_no_shuffle(spark, sf0001):
     assert "PushedFilters: [IsNotNull(passenger_count)" in plan
     # column pruning: the scan reads only the nine columns the job uses
     assert "fare_amount" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
+    from fareline.functions.times import (
+        as_utc_instant,
+        epoch_micros,
+        from_epoch_micros,
+        instant_to_wall_clock,
+        plus_hours,
+        seconds_between,
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2020-03-08 does not exist in New York; the wall clock still counts it
+        df = spark.createDataFrame(
+            [("2020-03-08 01:30:00", "2020-03-08 02:30:00"),
+             ("2020-03-08 02:30:00", "2020-03-08 03:30:00"),
+             ("2020-11-01 01:50:00", "2020-11-01 01:10:00.5")],
+            "a string, b string").select(F.col("a").cast("timestamp_ntz").alias("a"),
+                                         F.col("b").cast("timestamp_ntz").alias("b"))
+        rows = df.select(
+            seconds_between(F.col("a"), F.col("b")).alias("s"),
+            (from_epoch_micros(epoch_micros(F.col("a"))) == F.col("a")).alias("round_trip"),
+            (instant_to_wall_clock(as_utc_instant(F.col("a"))) == F.col("a")).alias("instant"),
+            plus_hours(F.col("a"), 1).alias("later")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.s for r in rows] == [3600, 3600, -2399]
+    assert all(r.round_trip and r.instant for r in rows)
+    assert rows[0].later == dt.datetime(2020, 3, 8, 2, 30)
