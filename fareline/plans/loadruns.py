@@ -152,3 +152,23 @@ SELECT run_id, year, month, requested_at FROM b
 WHERE NOT EXISTS (SELECT 1 FROM loaded_trips l WHERE l.source_year = b.year
                   AND l.source_month = b.month)"""
 
+
+RUN_HISTORY_SUMMARY_SQL = f"""WITH b AS ({EXPAND_LOAD_REQUESTS_SQL}),
+f AS (SELECT DISTINCT run_id,
+        TRY_CAST(regexp_replace(batch_year, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS y,
+        TRY_CAST(regexp_replace(batch_month, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS m
+      FROM fetch_attempts WHERE status_code = 200),
+months AS (SELECT source_year, source_month, count(*) AS n FROM (
+    SELECT source_year, source_month FROM trip_records
+    UNION ALL SELECT source_year, source_month FROM trip_records_early) GROUP BY ALL),
+lb AS (SELECT b.run_id, b.year, b.month FROM b
+       WHERE EXISTS (SELECT 1 FROM f WHERE f.run_id = b.run_id AND f.y = b.year AND f.m = b.month)),
+per_run AS (SELECT run_id, count(*) AS valid_batches FROM b GROUP BY run_id),
+per_loaded AS (SELECT lb.run_id, count(*) AS loaded_batches, coalesce(sum(months.n), 0) AS raw_rows
+               FROM lb LEFT JOIN months ON months.source_year = lb.year
+                 AND months.source_month = lb.month GROUP BY lb.run_id)
+SELECT r.run_id, r.requested_at, coalesce(valid_batches, 0) AS valid_batches,
+  coalesce(loaded_batches, 0) AS loaded_batches,
+  coalesce(valid_batches, 0) - coalesce(loaded_batches, 0) AS failed_batches,
+  CAST(coalesce(raw_rows, 0) AS BIGINT) AS raw_rows
+FROM load_requests r LEFT JOIN per_run USING (run_id) LEFT JOIN per_loaded USING (run_id)"""
