@@ -111,19 +111,30 @@ def route_travel_time_matrix(valid: DataFrame) -> DataFrame:
     """Trips, mean and exact median duration, and mean distance per zone-id pair.
 
     Only trips with both times, a drop-off after the pickup and both zone ids count.
+    One scan: rows are counted per (pair, duration) with the distance sums alongside,
+    a partial aggregate that shrinks a busy pair to its distinct durations; a running
+    count over each pair's sorted durations then gives the median, and the same rows
+    give the means.
     """
     pair = ["PULocationID", "DOLocationID"]
+    dist = F.when(~F.isnan("trip_distance"), F.col("trip_distance"))
     timed = (valid.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()
                          & (F.col(DROPOFF) > F.col(PICKUP))
                          & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-             .withColumn("duration_s",
-                         micros_between(F.col(PICKUP), F.col(DROPOFF)) / 1e6))
-    means = timed.groupBy(*pair).agg(
-        _trips_col(), F.avg("duration_s").alias("avg_duration_s"),
-        mean_skip_nan(F.col("trip_distance")).alias("avg_distance"))
-    medians = lower_quantiles(timed, pair, "duration_s", {"median_duration_s": 0.5})
-    return (means.join(medians.drop("n"), on=pair, how="inner")
-            .select(*pair, "trips", "avg_duration_s", "median_duration_s", "avg_distance"))
+             .select(*pair, (micros_between(F.col(PICKUP), F.col(DROPOFF)) / 1e6).alias("d"),
+                     dist.alias("_dist")))
+    counted = timed.groupBy(*pair, "d").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("_dist").alias("_ds"), F.count("_dist").alias("_dn"))
+    ordered = Window.partitionBy(*pair).orderBy("d").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.select(*pair, "d", "_c", "_ds", "_dn",
+                            F.sum("_c").over(ordered).alias("_cum"),
+                            F.sum("_c").over(Window.partitionBy(*pair)).alias("_n"))
+    return ranked.groupBy(*pair).agg(
+        F.sum("_c").alias("trips"),
+        (F.sum(F.col("d") * F.col("_c")) / F.sum("_c")).alias("avg_duration_s"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_n"), F.col("d"))).alias("median_duration_s"),
+        (F.sum("_ds") / F.sum("_dn")).alias("avg_distance"))
 
 
 ROUTE_TRAVEL_TIME_MATRIX_SQL = f"""WITH {VALID_TRIPS_VIEW},
@@ -407,16 +418,17 @@ FROM t GROUP BY ALL"""
 def daily_trips_rolling_week(processed: DataFrame) -> DataFrame:
     """Trips per pickup date and the trailing seven-day mean (missing dates count 0).
 
-    Each day's count is sent to itself and the six following dates and summed there,
-    which needs no single-partition window over the whole calendar.
+    Each day's count is sent to itself and the six following dates and summed there, in
+    one more aggregate over the daily counts: no join, and no single-partition window
+    over the whole calendar. Dates without trips of their own are dropped at the end.
     """
     daily = (processed.where(F.col(PICKUP).isNotNull())
-             .groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(_trips_col()))
-    spread = (daily.select("pickup_date", "trips",
-                           F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"))
-              .select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"), "trips"))
-    window_sum = spread.groupBy("pickup_date").agg(F.sum("trips").alias("_week"))
-    return (daily.join(window_sum, on="pickup_date", how="inner")
+             .groupBy(F.to_date(PICKUP).alias("_day")).agg(_trips_col()))
+    spread = daily.select("_day", "trips", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"))
+    summed = spread.groupBy(F.date_add("_day", F.col("_k")).alias("pickup_date")).agg(
+        F.sum(F.when(F.col("_k") == 0, F.col("trips"))).alias("trips"),
+        F.sum("trips").alias("_week"))
+    return (summed.where(F.col("trips").isNotNull())
             .select("pickup_date", "trips", (F.col("_week") / 7.0).alias("rolling_7d")))
 
 
@@ -430,12 +442,21 @@ FROM d a"""
 
 
 def monthly_growth_yoy(processed: DataFrame) -> DataFrame:
-    """Trips per pickup month against the same month one year earlier."""
+    """Trips per pickup month against the same month one year earlier.
+
+    Each month's count is sent to itself and, as the previous-year count, to the same
+    month a year later; one more aggregate lines them up without a self join.
+    """
     monthly = (processed.where(F.col(PICKUP).isNotNull())
                .groupBy("year", "month").agg(_trips_col()))
-    prev = monthly.select((F.col("year") + 1).alias("year"), "month",
-                          F.col("trips").alias("prev_year_trips"))
-    return (monthly.join(prev, on=["year", "month"], how="left")
+    both = monthly.select(F.explode(F.array(
+        F.struct(F.col("year").alias("year"), F.col("trips").alias("now"),
+                 F.lit(None).cast("bigint").alias("before")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(None).cast("bigint").alias("now"),
+                 F.col("trips").alias("before")))).alias("e"), "month")
+    lined = both.groupBy("e.year", "month").agg(F.max("e.now").alias("trips"),
+                                                F.max("e.before").alias("prev_year_trips"))
+    return (lined.where(F.col("trips").isNotNull())
             .select("year", "month", "trips", "prev_year_trips",
                     (F.col("trips") / F.col("prev_year_trips") - 1).alias("growth")))
 
@@ -466,11 +487,14 @@ SELECT *, sum(revenue) OVER (PARTITION BY year, month ORDER BY day_of_month
 
 
 def median_fare_by_hour(processed: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile of the trip total by hour of pickup."""
+    """Exact median and 90th percentile of the trip total by hour of pickup.
+
+    Processed trips always have a total, so the quantile pass's row count is the
+    hour's trip count: one scan, one pre-aggregated sort per hour.
+    """
     rows = processed.where(F.col(PICKUP).isNotNull())
     q = lower_quantiles(rows, ["hour"], "total_amount", {"median_total": 0.5, "p90_total": 0.9})
-    counts = rows.groupBy("hour").agg(_trips_col())
-    return counts.join(q.drop("n"), on="hour").select("hour", "trips", "median_total", "p90_total")
+    return q.select("hour", F.col("n").alias("trips"), "median_total", "p90_total")
 
 
 MEDIAN_FARE_BY_HOUR_SQL = f"""WITH {processed_view()}
