@@ -17,10 +17,13 @@ def shared_dir(spark: SparkSession) -> str:
     folder would be lost with its executor.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
+    if conf_dir:
+        if not current.isDefined():
+            # set at run time rather than at start-up: let checkpoint() use it too
+            spark.sparkContext.setCheckpointDir(conf_dir)
+        return conf_dir.rstrip("/")
     if current.isDefined():
         return str(current.get()).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
