@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.times import hour_start, micros_between, seconds_between
+from fareline.functions.times import hour_start, micros_between
 from fareline.operators.broadcast import bounded_values
 from fareline.operators.lookups import attach_boroughs
 from fareline.operators.stats import lower_quantiles, mean_skip_nan, safe_ratio, sum_skip_nan
@@ -400,9 +400,9 @@ SELECT hour, count(*) AS trips, sum(trip_distance) AS miles, sum(h) AS hours,
 
 def trip_duration_histogram(processed: DataFrame) -> DataFrame:
     """Trips and mean total per five-minute duration bucket (24: two hours or more)."""
-    d = seconds_between(F.col(PICKUP), F.col(DROPOFF))
-    bucket = (F.when(d.isNull(), F.lit(None)).when(d < 0, -1).when(d >= 7200, 24)
-              .otherwise(F.floor(d / 300)).cast("int"))
+    d = micros_between(F.col(PICKUP), F.col(DROPOFF))
+    bucket = (F.when(d.isNull(), F.lit(None)).when(d < 0, -1).when(d >= 7200 * 1_000_000, 24)
+              .otherwise(F.floor(d / 300_000_000)).cast("int"))
     return processed.groupBy(bucket.alias("bucket")).agg(
         _trips_col(), F.avg("total_amount").alias("avg_total"))
 
