@@ -15,7 +15,7 @@ from fareline.functions.times import hour_start, micros_between
 from fareline.operators.broadcast import bounded_values
 from fareline.operators.lookups import attach_boroughs
 from fareline.operators.stats import lower_quantiles, mean_skip_nan, safe_ratio, sum_skip_nan
-from fareline.plans.oracle_views import ALL_TRIPS_VIEW, VALID_TRIPS_VIEW, processed_view
+from fareline.plans.sql_views import ALL_TRIPS_VIEW, VALID_TRIPS_VIEW, processed_view
 from fareline.functions.keys import integer_or_null
 from fareline.schema import DROPOFF, PICKUP, SOURCE_COLUMNS
 

@@ -15,7 +15,7 @@ from fareline.operators.cleaning import (
     rejection_reason,
 )
 from fareline.plans.dashboards import FARE_PARTS
-from fareline.plans.oracle_views import VALID_TRIPS_VIEW
+from fareline.plans.sql_views import VALID_TRIPS_VIEW
 from fareline.schema import DROPOFF, PICKUP, RAW_TRIP_COLUMNS, SOURCE_COLUMNS
 
 MONTH = SOURCE_COLUMNS
