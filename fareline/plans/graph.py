@@ -84,7 +84,7 @@ def _pagerank_joins(edges: DataFrame, damping: float, tol: float, max_iter: int,
     n, n_dangling = counts[0], counts[1]
     norm = bounded_broadcast(
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")),
-        max_rows=5_000_000).cache()
+        max_rows=1_000_000).cache()
     ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("r")).cache()
     dangling_mass = n_dangling / n
     for i in range(1, max_iter + 1):
