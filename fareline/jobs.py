@@ -487,3 +487,11 @@ def backfill_all_months_transform(spark: SparkSession, data_dir: str) -> DataFra
     """Processed rows of every source month of both raw layouts, without writing them."""
     raw = tables.read_all_trips(spark, data_dir)
     return process.process_trips(raw, _zones(spark, data_dir), keep=tuple(SOURCE_COLUMNS))
+
+
+def zone_net_flow(spark, data_dir):
+    return dashboards.zone_net_flow(_valid(spark, data_dir))
+
+
+def trip_distance_distribution(spark, data_dir):
+    return dashboards.trip_distance_distribution(_valid(spark, data_dir))

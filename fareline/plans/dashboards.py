@@ -547,3 +547,49 @@ YEARLY_SUMMARY_ALL_LAYOUTS_SQL = f"""WITH {ALL_TRIPS_VIEW},
 SELECT year, count(*) AS trips, sum(total_amount) AS revenue, sum(tip_amount) AS tips,
   count(DISTINCT (source_year, source_month)) AS source_months
 FROM processed GROUP BY year"""
+
+
+def zone_net_flow(valid: DataFrame) -> DataFrame:
+    """Per zone id: valid pickups, drop-offs and net inflow (drop-offs minus pickups).
+
+    Dispatch planning: zones with a large inflow end up with idle cabs. One scan emits
+    each trip's two (zone, role) pairs and one aggregate counts both roles.
+    """
+    ends = F.explode(F.array(
+        F.struct(F.col("PULocationID").alias("location_id"), F.lit(1).alias("pu"),
+                 F.lit(0).alias("do")),
+        F.struct(F.col("DOLocationID").alias("location_id"), F.lit(0).alias("pu"),
+                 F.lit(1).alias("do"))))
+    counted = (valid.select(ends.alias("e")).where(F.col("e.location_id").isNotNull())
+               .groupBy(F.col("e.location_id").alias("location_id"))
+               .agg(F.sum("e.pu").cast("bigint").alias("pickups"),
+                    F.sum("e.do").cast("bigint").alias("dropoffs")))
+    return counted.withColumn("net_inflow", F.col("dropoffs") - F.col("pickups"))
+
+
+ZONE_NET_FLOW_SQL = f"""WITH {VALID_TRIPS_VIEW},
+e AS (SELECT PULocationID AS location_id, 1 AS pu, 0 AS dr FROM valid
+      UNION ALL SELECT DOLocationID, 0, 1 FROM valid)
+SELECT location_id, CAST(sum(pu) AS BIGINT) AS pickups, CAST(sum(dr) AS BIGINT) AS dropoffs,
+  CAST(sum(dr) - sum(pu) AS BIGINT) AS net_inflow
+FROM e WHERE location_id IS NOT NULL GROUP BY location_id"""
+
+
+def trip_distance_distribution(valid: DataFrame, max_miles: int = 50) -> DataFrame:
+    """Valid trips per whole-mile distance bucket (bucket b holds b <= miles < b + 1).
+
+    Distances of ``max_miles`` or more share the last bucket; NaN distances get bucket
+    -1, so meter faults stay visible instead of vanishing from the chart.
+    """
+    d = F.col("trip_distance")
+    bucket = (F.when(F.isnan(d), F.lit(-1)).when(d >= max_miles, F.lit(max_miles))
+              .otherwise(F.floor(d)).cast("int"))
+    return valid.groupBy(bucket.alias("bucket")).agg(
+        _trips_col(), F.avg("total_amount").alias("avg_total"))
+
+
+TRIP_DISTANCE_DISTRIBUTION_SQL = f"""WITH {VALID_TRIPS_VIEW}
+SELECT CAST(CASE WHEN lower(CAST(trip_distance AS VARCHAR)) LIKE '%nan%' THEN -1
+  WHEN trip_distance >= 50 THEN 50 ELSE floor(trip_distance) END AS INT) AS bucket,
+  count(*) AS trips, avg(total_amount) AS avg_total
+FROM valid GROUP BY ALL"""
