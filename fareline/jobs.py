@@ -51,11 +51,14 @@ def process_trips_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processing job: append trip_records' processed rows to a new analysis table.
 
-    Returns the table's content after the append.
+    As in production, the zone lookup is first stored once as header CSV in the lake and
+    the job reads it back as text. Returns the table's content after the append.
     """
-    target = fresh_dir(spark, "analysis")
+    from fareline.plans import lake
+    target, lookup = fresh_dir(spark, "analysis"), fresh_dir(spark, "zone-lookup")
+    lake.seed_zone_lookup(spark, _zones(spark, data_dir), lookup)
     rows = process.process_trips(tables.read_table(spark, data_dir, tables.TRIPS),
-                                 _zones(spark, data_dir))
+                                 tables.read_zone_csv(spark, lookup))
     warehouse.append_rows(rows, target)
     return spark.read.parquet(target).select(*PROCESSED_COLUMNS)
 
