@@ -30,11 +30,6 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.ZONES)
 
 
-def _source_months(df: DataFrame) -> list[tuple[int, int]]:
-    """Distinct source months of a raw table (one small row per month)."""
-    rows = df.select(*SOURCE_COLUMNS).distinct().collect()
-    return sorted((int(r[0]), int(r[1])) for r in rows)
-
 
 def processed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed rows, with source month, for every source month of trip_records."""

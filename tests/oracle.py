@@ -11,10 +11,6 @@ import os
 import duckdb
 
 
-def table_folder(scale: str) -> str:
-    """Folder of one scale's tables, under the folder named by TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
@@ -44,9 +40,6 @@ def _norm(v):
     return ("o", v)
 
 
-def _key(row):
-    return tuple((0,) if v is None else (1, repr(_norm(v))) for v in row)
-
 
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) if v is not None else None for v in r) for r in rows),
