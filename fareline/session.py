@@ -21,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = jsc.sc().getCheckpointDir()
     if conf_dir:
         if not current.isDefined():
-            # set at run time rather than at start-up: let checkpoint() use it too
+            # make checkpoint() use the same folder
             spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     if current.isDefined():
