@@ -141,18 +141,24 @@ def fetch_to_landing(batches: DataFrame, landing: str, url_template: str | None
 def read_landed(spark: SparkSession, outcomes: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Raw rows of every landed file, conformed to the raw schema, with source month.
 
-    Files are read one by one (their layouts may differ) by Spark's Parquet reader and
-    unioned by name; the list of files has one row per fetched month.
+    Files with the same Parquet schema are read together in one scan (one per file
+    layout), so Spark plans splits across all of them; the source month comes from the
+    landing folder name (``YYYY-MM``) of each row's file.
     """
     from fareline.schema import RAW_TRIP_SCHEMA
-    landed = outcomes.where(F.col("path").isNotNull()).select("year", "month", "path").collect()
+    paths = [r["path"] for r in outcomes.where(F.col("path").isNotNull()).select("path").collect()]
+    by_layout: dict[str, list[str]] = {}
+    for path in paths:
+        by_layout.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
     parts = []
-    for row in landed:
-        raw = spark.read.parquet(row["path"])
+    for group in by_layout.values():
+        raw = spark.read.parquet(*group)
         if "source_year" in raw.columns:
             raw = raw.drop(*SOURCE_COLUMNS)
-        raw = raw.withColumns({"source_year": F.lit(row["year"]).cast("int"),
-                               "source_month": F.lit(row["month"]).cast("int")})
+        folder = F.regexp_extract(F.input_file_name(), r"/([0-9]{4})-([0-9]{2})/[^/]+$", 0)
+        raw = raw.withColumns({
+            "source_year": F.substring(folder, 2, 4).cast("int"),
+            "source_month": F.substring(folder, 7, 2).cast("int")})
         parts.append(conform_trips(raw, time_zone))
     if not parts:
         return spark.createDataFrame([], RAW_TRIP_SCHEMA)

@@ -35,6 +35,9 @@ def test_scan_conforms_both_layouts(spark, tmp_path):
          (2020, 1, files["m-2020-01"])], "year int, month int, url string")
     rows = remote.scan_remote_months(batches, f"file://{tmp_path}/landing")
     assert rows.count() == 30
+    per_month = {(r[0], r[1]): r[2] for r in rows.groupBy("source_year", "source_month").count()
+                 .collect()}
+    assert per_month == {(2020, 1): 15, (2019, 12): 15}
     assert rows.where(F.col("source_year") == 2019).where(
         F.col("congestion_surcharge").isNotNull()).count() == 0
     assert dict(rows.dtypes)["passenger_count"] == "double"
