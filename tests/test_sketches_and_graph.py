@@ -95,3 +95,12 @@ def test_pagerank_matches_numpy_on_both_paths(spark):
         assert abs(sum(got.values()) - 1) < 1e-6
         for k, v in exact.items():
             assert abs(got[k] - v) <= 1e-3 * v
+
+
+def test_zone_pagerank_matches_numpy_on_trip_graph(spark, sf001):
+    edges_df = graph.zone_flow_edges(_valid(spark, sf001))
+    edges = [(r.src, r.dst, r.w) for r in edges_df.collect()]
+    exact = _numpy_pagerank(edges)
+    got = {r.location_id: r.rank for r in graph.pagerank(edges_df).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - v) <= 1e-3 * v for k, v in exact.items())
