@@ -88,6 +88,16 @@ def read_zone_hour_counts(spark: SparkSession, table_path: str) -> DataFrame:
             .agg(F.max("trips").alias("trips")))
 
 
+def compact_zone_hour_counts(spark: SparkSession, table_path: str, compacted_path: str) -> None:
+    """Write the current counts (one row per group) to a new folder.
+
+    The update table of :func:`zone_hour_counts` grows by one set of changed groups per
+    micro-batch; a compacted copy lets dashboards read one row per group. The update
+    table is left as it is, so a running stream keeps appending to it.
+    """
+    read_zone_hour_counts(spark, table_path).write.mode("errorifexists").parquet(compacted_path)
+
+
 def watermarked_hour_counts(stream: DataFrame, table_path: str, checkpoint: str,
                             lateness: str = "2 hours", available_now: bool = True):
     """Hourly valid pickups, each hour closed once the watermark passes it.

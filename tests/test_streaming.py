@@ -72,6 +72,10 @@ def test_stream_zone_hour_counts_keep_late_rows(spark, sf0001, tmp_path):
     expected = dashboards.zone_hourly_demand(valid_trips(raw)).select(
         F.col("hour_start").alias("window_start"), "PULocationID", "trips")
     assert _same(got.select("window_start", "PULocationID", "trips"), expected)
+    compacted = str(tmp_path / "compacted")
+    streams.compact_zone_hour_counts(spark, table, compacted)
+    assert _same(spark.read.parquet(compacted).select("window_start", "PULocationID", "trips"),
+                 expected)
 
 
 def test_watermark_counts_never_exceed_batch_counts(spark, sf0001, tmp_path):
