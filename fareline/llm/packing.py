@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.llm.columns import byte_slices, quoted
-from fareline.llm.tokenizer import PieceEncoder, read_tokenizer
+from fareline.llm.tokenizer import encoder_for, read_tokenizer
 
 
 def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -144,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     schema = T.StructType([source.schema["doc_id"]] + [T.StructField(n, t) for n, t in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = PieceEncoder(definition.value), Packer(capacity)
+        encoder, packer = encoder_for(definition.value), Packer(capacity)
         number = TaskContext.get().partitionId() << 40
         key_type = None
 

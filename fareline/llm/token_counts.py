@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.llm.columns import with_text_columns
-from fareline.llm.tokenizer import PieceEncoder, read_tokenizer
+from fareline.llm.tokenizer import encoder_for, read_tokenizer
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, text: str = "text",
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, text: str =
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def prepare():
-        encoder = PieceEncoder(definition.value)
+        encoder = encoder_for(definition.value)
         return lambda texts: [pa.array(encoder.count(texts))]
 
     sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.llm.columns import byte_slices, quoted
-from fareline.llm.tokenizer import PieceEncoder, read_tokenizer
+from fareline.llm.tokenizer import encoder_for, read_tokenizer
 from fareline.llm.words import mixed
 
 
@@ -144,7 +144,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
                            T.StructField("n_tokens", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = PieceEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, shard = encoder_for(definition.value), TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(place)
         store.create_dir(root)
         mark, keys, sizes = uuid.uuid4().hex, [], []

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,17 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> PieceEncoder:
+    """The encoder of this process, which keeps what earlier tasks have encoded."""
+    return PieceEncoder(definition)
+
+
 class PieceEncoder:
     """Encodes arrays of texts without truncation, padding or added special tokens."""
 
     #: Encoded pieces that are remembered at most, before it starts anew.
-    MEMORY = 500_000
+    MEMORY = 1_000_000
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -66,7 +73,7 @@ class PieceEncoder:
         first = split.offsets.to_numpy().astype(np.int64)
         pieces = split.flatten().dictionary_encode()
         places = pieces.indices.to_numpy().astype(np.int64)
-        parts = self._pieces(pieces.dictionary.to_pylist())
+        parts = self._pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         # what stands before the first space has no space before it
         heads = pc.if_else(whole, texts, pc.list_element(split, 0))
         places[first[:-1] - first[0]] = len(parts) + np.arange(len(texts))
