@@ -80,7 +80,7 @@ def _score(kind: Kind, before: Column) -> Column:
 
 def _counts(kind: Kind, before: Column, found: Column) -> Column:
     """Whether a proposed span is confirmed and, for an added kind, has enough score."""
-    sure = _confirmed(kind.check, found)
+    sure = found.isNotNull() & _confirmed(kind.check, found)
     return sure if kind in BASE_KINDS else sure & (_score(kind, before) >= LEAST_SCORE)
 
 
@@ -99,7 +99,7 @@ def _spans(kind: Kind, text: Column) -> Column:
         end = start + F.length(part["found"])
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         _score(kind, part["before"]).cast("double").alias("score"))
-        more = F.when(part["found"].isNotNull() & _counts(kind, part["before"], part["found"]), F.array_append(state["spans"], span))
+        more = F.when(_counts(kind, part["before"], part["found"]), F.array_append(state["spans"], span))
         return F.struct(F.coalesce(end, start).alias("at"), more.otherwise(state["spans"]).alias("spans"))
 
     spans = F.aggregate(_parts(kind, text), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])

@@ -1,7 +1,7 @@
 """Token ids of documents in binary shards with constant-time access by document key.
 
 A store is a folder with, for each shard, the ids of its documents one after the other
-(``<shard>.ids``, four bytes an id, little-endian) and an index (``<shard>.index``), beside
+(``<shard>.ids``, little-endian, two bytes an id if the vocabulary allows it, else four) and an index (``<shard>.index``), beside
 a table of the documents in order (``documents``) with the shard of each. The index is a
 minimal perfect hash of the shard's keys: it holds no keys, only a fingerprint of each, the
 number of its first document, and where each document's ids start.
@@ -73,10 +73,14 @@ class ShardIndex:
         self._hash = PerfectHash([np.unpackbits(arrays[f"level{i}"])[:size].astype(bool)
                                   for i, size in enumerate(arrays["sizes"][:n])])
         self.starts = arrays["starts"]
+        self.kind = np.dtype(f"<u{arrays['width'][0]}")
 
     @staticmethod
-    def build(keys: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
-        """``keys`` of the documents in order, equal ones side by side; ``starts`` of their ids."""
+    def build(keys: np.ndarray, starts: np.ndarray, width: int = 4) -> dict[str, np.ndarray]:
+        """``keys`` of the documents in order, equal ones side by side; ``starts`` of their ids.
+
+        ``width`` is the number of bytes of an id.
+        """
         distinct, first, n = np.unique(keys, return_index=True, return_counts=True)
         found = PerfectHash.of(distinct)
         slots = found(distinct)
@@ -85,7 +89,7 @@ class ShardIndex:
         for name, values, kind in (("prints", mixed(~distinct), np.uint32), ("first", first, np.int64), ("n", n, np.int64)):
             out[name] = np.zeros(len(distinct), dtype=kind)
             out[name][slots] = values.astype(kind)
-        return out | {"starts": starts.astype(np.int64)}
+        return out | {"starts": starts.astype(np.int64), "width": np.array([width])}
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key, its first document's number and the number of documents, 0 if absent."""
@@ -108,12 +112,13 @@ class Shard:
 
     def get(self, keys: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
         """Key position, start in the shard and ids of each document that has one of the keys."""
-        starts = self._index.starts
+        starts, kind = self._index.starts, self._index.kind
         for i, (first, n) in enumerate(zip(*self._index.find(keys), strict=True)):
             for row in range(first, first + n):
                 start, end = int(starts[row]), int(starts[row + 1])
-                self._ids.seek(4 * start)
-                yield i, start, self._ids.read(4 * (end - start))
+                self._ids.seek(kind.itemsize * start)
+                ids = np.frombuffer(self._ids.read(kind.itemsize * (end - start)), kind)
+                yield i, start, ids.astype("<u4").tobytes()
 
     def close(self) -> None:
         self._ids.close()
@@ -148,11 +153,12 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
         store, root = fs.FileSystem.from_uri(place)
         store.create_dir(root)
         mark, keys, sizes = uuid.uuid4().hex, [], []
+        width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         with store.open_output_stream(f"{root}/_{shard}-{mark}.ids") as file:
             for batch in batches:
                 for rows, texts in byte_slices(batch, batch.column(2), 4 << 20):
                     ids, first = encoder.ids(texts)
-                    ids = np.insert(ids, first[1:], end_id).astype("<u4")
+                    ids = np.insert(ids, first[1:], end_id).astype(f"<u{width}")
                     file.write(ids.tobytes())
                     keys.append(rows.column(1).to_numpy(zero_copy_only=False).view(np.uint64))
                     sizes.append(np.diff(first) + 1)
@@ -160,7 +166,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
                         [rows.column(0), rows.column(1), pa.array(np.full(len(rows), shard, np.int32)),
                          pa.array(sizes[-1])], names=schema.names)
         starts = np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes]))
-        arrays = ShardIndex.build(np.concatenate([np.zeros(0, np.uint64), *keys]), starts)
+        arrays = ShardIndex.build(np.concatenate([np.zeros(0, np.uint64), *keys]), starts, width)
         buffer = io.BytesIO()
         np.savez(buffer, **arrays)
         with store.open_output_stream(f"{root}/_{shard}-{mark}.index") as file:

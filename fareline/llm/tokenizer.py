@@ -46,6 +46,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.vocabulary = self._tokenizer.get_vocab_size()
         parts = json.loads(definition)
         first = parts.get("pre_tokenizer") or {}
         self._splits = (parts.get("normalizer") is None and first.get("type") == "ByteLevel"
