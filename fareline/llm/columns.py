@@ -38,6 +38,12 @@ def byte_slices(batch: pa.RecordBatch, texts: pa.Array,
         at = stop
 
 
+def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one at a time, for rows that are large."""
+    for i in range(len(batch)):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def with_text_columns(docs: DataFrame, text: str, fields: Sequence[T.StructField],
                       prepare: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
                       keep: Sequence[str] | None = None,

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.llm.columns import byte_slices, quoted, stored
+from fareline.llm.columns import byte_slices, quoted, rows_of, stored
 from fareline.llm.words import ALPHANUMERIC, Words
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 #: Benchmark text that tasks search for at once; more is searched in further blocks.
 BLOCK_BYTES = 16 << 20
 
@@ -165,7 +165,7 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
             phrases = Phrases(sent.value, width)
             for batch in batches:
                 keys = batch.column("keys")
-                for i, row in enumerate(batch.drop_columns(["keys"]).to_pylist()):
+                for i, row in enumerate(rows_of(batch.drop_columns(["keys"]))):
                     segment = Segment(row)
                     first, n = segment.first, len(segment.first) - 1
                     window, start, close, middle = segment.search(phrases, near)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.llm.columns import byte_slices, quoted, stored
+from fareline.llm.columns import byte_slices, quoted, rows_of, stored
 from fareline.llm.words import Words, covered, utf8
 
 #: Positions modulo the period such that any two positions, moved on by the same number of
@@ -146,7 +146,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
     def blocks(table: DataFrame, keys_of) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in rows_of(batch):
                     found = keys_of(row).blocks(n)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["segment"]] * len(found), pa.int64()), pa.array([i for i, _ in found], pa.int32()),
@@ -176,7 +176,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("keys")
-            for i, row in enumerate(batch.drop_columns(["keys"]).to_pylist()):
+            for i, row in enumerate(rows_of(batch.drop_columns(["keys"]))):
                 words, hashes = words_of(row)
                 anchors = _anchors(words, hashes, window).repeated(row["anchors"])
                 gone = covered(len(words), _windows(words, hashes, window, anchors).repeated(row["windows"]), window)
