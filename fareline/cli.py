@@ -14,6 +14,7 @@ Outputs are appended (process, backfill) or overwritten (job) as Parquet unless
 from __future__ import annotations
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import SparkSession
 
@@ -54,12 +55,14 @@ def main(argv: list[str] | None = None) -> None:
 
     from fareline import jobs
     from fareline.plans import process, warehouse
+    from fareline.schema import TRIP_COLUMNS
     from fareline.sources import tables
 
     if args.command == "process":
-        zones = (tables.read_zone_csv(spark, args.zones) if args.zones.endswith(".csv")
-                 else spark.read.parquet(args.zones))
-        raw = tables.read_trip_files(spark, *args.input)
+        zones = (spark.read.parquet(args.zones) if args.zones.rstrip("/").endswith(".parquet")
+                 else tables.read_zone_csv(spark, args.zones))
+        files = [tables.conform_trips(tables.read_trip_files(spark, path), columns=TRIP_COLUMNS) for path in args.input]
+        raw = reduce(lambda one, other: one.unionByName(other), files)
         rows = process.process_trips(raw, zones)
         warehouse.append_rows(rows, args.output, fmt=args.format,
                               options=_options(args.option) or None)

@@ -8,6 +8,7 @@ folder under the session's ``spark.checkpoint.dir`` and return what they wrote,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.operators import cleaning, features, lookups
 from fareline.plans import dashboards, loadruns, process, quality, warehouse
@@ -498,9 +499,12 @@ def approx_top_routes(spark, data_dir):
 
 
 def stratified_trip_sample(spark, data_dir, fraction=0.01, seed=42):
-    """Bernoulli sample of each stratum: every row is kept independently."""
+    """Bernoulli sample of each source month; rows are chosen by their file and row number."""
     from fareline.plans import sketches
-    return sketches.stratified_sample(processed_trips(spark, data_dir), fraction, seed)
+    raw = tables.read_table(spark, data_dir, tables.TRIPS).withColumn(
+        "row", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    sample = sketches.stratified_sample(raw, fraction, seed, row=F.col("row"))
+    return process.process_trips(sample, _zones(spark, data_dir), keep=tuple(SOURCE_COLUMNS))
 
 
 def zone_flow_pagerank(spark, data_dir):

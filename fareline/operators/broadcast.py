@@ -28,12 +28,3 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
         return small
     local = small.sparkSession.createDataFrame(rows, small.schema)
     return F.broadcast(local)
-
-
-def bounded_values(small: DataFrame, column: str,
-                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list:
-    """Distinct values of one column of a small frame, failing if there are too many."""
-    rows = small.select(column).distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} distinct {column} values")
-    return [r[0] for r in rows]

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.times import hour_start, micros_between
-from fareline.operators.broadcast import bounded_values
 from fareline.operators.lookups import attach_boroughs
 from fareline.operators.stats import lower_quantiles, mean_skip_nan, safe_ratio, sum_skip_nan
 from fareline.plans.sql_views import ALL_TRIPS_VIEW, VALID_TRIPS_VIEW, processed_view
@@ -189,12 +188,12 @@ AIRPORT_SERVICE_ZONE = "Airports"
 
 def airport_trip_share(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Share and mean total of trips that start or end at an airport zone, per month."""
-    airport_ids = [v for v in bounded_values(
-        zones.where(F.col("service_zone") == AIRPORT_SERVICE_ZONE)
-        .select(integer_or_null(F.col("LocationID")).alias("id")), "id") if v is not None]
-    is_airport = F.coalesce(F.col("PULocationID").isin(*airport_ids)
-                            | F.col("DOLocationID").isin(*airport_ids), F.lit(False))
-    flagged = valid.withColumn("_airport", is_airport)
+    airports = (zones.where(F.col("service_zone") == AIRPORT_SERVICE_ZONE)
+                .select(integer_or_null(F.col("LocationID")).alias("_id")).distinct())
+    flagged = valid.select(*MONTH, "total_amount", "PULocationID", "DOLocationID")
+    for end in ("PULocationID", "DOLocationID"):
+        flagged = flagged.join(airports.withColumnRenamed("_id", f"_at_{end}"), F.col(end) == F.col(f"_at_{end}"), "left")
+    flagged = flagged.withColumn("_airport", F.coalesce("_at_PULocationID", "_at_DOLocationID").isNotNull())
     out = flagged.groupBy(*MONTH).agg(
         _trips_col(), F.count_if("_airport").alias("airport_trips"),
         F.avg(F.when(F.col("_airport"), F.col("total_amount"))).alias("avg_total_airport"),
@@ -304,11 +303,13 @@ def revenue_cube_borough_payment_season(processed: DataFrame) -> DataFrame:
     """Trips and revenue for all 8 grouping sets of (pickup_borough, payment_type, season).
 
     ``processed`` must carry ``pickup_borough``. grouping_id is 4 when the borough is
-    rolled up, plus 2 for payment_type, plus 1 for season.
+    rolled up, plus 2 for payment_type, plus 1 for season. Trips are summed per group
+    first, so that only those few rows are copied for the subtotals.
     """
-    return (processed.cube("pickup_borough", "payment_type", "season")
-            .agg(F.grouping_id().cast("int").alias("grouping_id"), _trips_col(),
-                 F.sum("total_amount").alias("revenue")))
+    keys = ["pickup_borough", "payment_type", "season"]
+    groups = processed.groupBy(*keys).agg(_trips_col(), F.sum("total_amount").alias("revenue"))
+    return groups.cube(*keys).agg(F.grouping_id().cast("int").alias("grouping_id"),
+                                  F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
 
 
 REVENUE_CUBE_BOROUGH_PAYMENT_SEASON_SQL = f"""WITH {processed_view()}
@@ -575,21 +576,20 @@ SELECT location_id, CAST(sum(pu) AS BIGINT) AS pickups, CAST(sum(dr) AS BIGINT)
 FROM e WHERE location_id IS NOT NULL GROUP BY location_id"""
 
 
-def trip_distance_distribution(valid: DataFrame, max_miles: int = 50) -> DataFrame:
+def trip_distance_distribution(valid: DataFrame) -> DataFrame:
     """Valid trips per whole-mile distance bucket (bucket b holds b <= miles < b + 1).
 
-    Distances of ``max_miles`` or more share the last bucket; NaN distances get bucket
-    -1, so meter faults stay visible instead of vanishing from the chart.
+    NaN distances get bucket -1, so meter faults stay visible instead of vanishing from
+    the chart.
     """
     d = F.col("trip_distance")
-    bucket = (F.when(F.isnan(d), F.lit(-1)).when(d >= max_miles, F.lit(max_miles))
-              .otherwise(F.floor(d)).cast("int"))
+    bucket = F.when(F.isnan(d), F.lit(-1)).otherwise(F.floor(d)).cast("bigint")
     return valid.groupBy(bucket.alias("bucket")).agg(
         _trips_col(), F.avg("total_amount").alias("avg_total"))
 
 
 TRIP_DISTANCE_DISTRIBUTION_SQL = f"""WITH {VALID_TRIPS_VIEW}
 SELECT CAST(CASE WHEN lower(CAST(trip_distance AS VARCHAR)) LIKE '%nan%' THEN -1
-  WHEN trip_distance >= 50 THEN 50 ELSE floor(trip_distance) END AS INT) AS bucket,
+  ELSE floor(trip_distance) END AS BIGINT) AS bucket,
   count(*) AS trips, avg(total_amount) AS avg_total
 FROM valid GROUP BY ALL"""

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.broadcast import bounded_broadcast
-
 
 def zone_flow_edges(valid: DataFrame) -> DataFrame:
     """Weighted directed edges (src, dst, w): trips from one zone id to another.
@@ -19,89 +17,35 @@ def zone_flow_edges(valid: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-RANK_SCHEMA = "location_id bigint, rank double"
-
-
-def _solve_in_task(damping: float, tol: float, max_iter: int):
-    """Power iteration over one pandas edge frame (runs inside an executor task)."""
-    import numpy as np
-    import pandas as pd
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids, inverse = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]),
-                                 return_inverse=True)
-        n = len(ids)
-        src, dst = inverse[: len(pdf)], inverse[len(pdf):]
-        w = pdf["w"].to_numpy(dtype=float)
-        out = np.bincount(src, weights=w, minlength=n)
-        p = w / out[src]
-        dangling = out == 0
-        r = np.full(n, 1.0 / n)
-        for _ in range(max_iter):
-            spread = (1.0 - damping) / n + damping * r[dangling].sum() / n
-            new = spread + damping * np.bincount(dst, weights=r[src] * p, minlength=n)
-            delta = np.abs(new - r).sum()
-            r = new
-            if delta < tol:
-                break
-        return pd.DataFrame({"location_id": ids.astype("int64"), "rank": r})
-
-    return solve
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_steps: int = 300,
+             steps_per_round: int = 5) -> DataFrame:
+    """PageRank of a weighted graph, with the mass of dead ends spread evenly.
 
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 1000, checkpoint_every: int = 10,
-             max_task_edges: int = 2_000_000) -> DataFrame:
-    """PageRank with dangling mass spread evenly, iterated until the L1 change < ``tol``.
-
-    ``edges`` is the aggregated graph, one row per (src, dst) pair. When it has at most
-    ``max_task_edges`` rows (checked by counting it) the whole power iteration runs in
-    one executor task over numpy arrays, which takes milliseconds per iteration. A
-    larger graph is iterated as Spark joins, described next.
-
-    Each iteration joins the ranks with the normalized edges and aggregates by
-    destination, on the small aggregated graph; one action per iteration returns both
-    the change and the next dangling mass. Lineage is cut with ``checkpoint`` (in the
-    session's checkpoint folder) every few iterations so the plan stays short.
+    ``edges`` has one row per (src, dst) with its weight ``w``. Every node starts from 1 and
+    repeatedly gets 1 plus its damped share of its predecessors' values. Dead ends lose
+    their mass on the way, which the final division by the sum makes up for exactly. Each
+    step is one join with the normalized edges and one aggregate. After every few steps the
+    values are checkpointed in the session's folder, and the work ends once none has
+    changed by more than ``tol`` of itself.
     """
-    edges = edges.cache()
-    if edges.count() <= max_task_edges:
-        return (edges.groupBy(F.lit(0).alias("_graph"))
-                .applyInPandas(_solve_in_task(damping, tol, max_iter), RANK_SCHEMA))
-    return _pagerank_joins(edges, damping, max(tol, 1e-10), max_iter, checkpoint_every)
-
-
-def _pagerank_joins(edges: DataFrame, damping: float, tol: float, max_iter: int,
-                    checkpoint_every: int) -> DataFrame:
-    """Distributed power iteration: ranks joined with normalized edges each round."""
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    nodes = (edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
-             .distinct()
-             .join(out_w.withColumnRenamed("src", "id"), "id", "left")
-             .select("id", F.col("out_weight").isNull().alias("dangling"))
-             .cache())
-    counts = nodes.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
-    n, n_dangling = counts[0], counts[1]
-    norm = bounded_broadcast(
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")),
-        max_rows=1_000_000).cache()
-    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("r")).cache()
-    dangling_mass = n_dangling / n
-    for i in range(1, max_iter + 1):
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        contrib = (norm.join(ranks.select(F.col("id").alias("src"), "r"), "src")
-                   .groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-        new = (nodes.join(contrib, "id", "left")
-               .select("id", "dangling",
-                       (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        stats = (new.join(ranks.select("id", F.col("r").alias("old")), "id")
-                 .agg(F.sum(F.abs(F.col("r") - F.col("old"))),
-                      F.sum(F.when(F.col("dangling"), F.col("r")))).first())
-        ranks.unpersist()
-        ranks = new
-        dangling_mass = stats[1] or 0.0
-        if stats[0] < tol:
+    out = edges.groupBy("src").agg(F.sum("w").alias("total"))
+    shares = edges.join(out, "src").select("src", "dst", (damping * F.col("w") / F.col("total")).alias("share")).persist()
+    base = (edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+            .select("id", F.lit(1.0).alias("value")).persist())
+    values = base
+    for _ in range(0, max_steps, steps_per_round):
+        new = values
+        for _ in range(steps_per_round):
+            passed = shares.join(new, F.col("src") == F.col("id")).select(
+                F.col("dst").alias("id"), (F.col("value") * F.col("share")).alias("value"))
+            new = base.union(passed).groupBy("id").agg(F.sum("value").alias("value"))
+        new = new.checkpoint()
+        change = (new.join(values.withColumnRenamed("value", "old"), "id")
+                  .agg(F.max(F.abs(F.col("value") - F.col("old")) / F.col("value"))).first()[0])
+        values = new
+        if change is None or change < tol:
             break
-    return ranks.select(F.col("id").alias("location_id"), F.col("r").alias("rank"))
+    total = values.agg(F.sum("value")).first()[0] or 1.0
+    shares.unpersist()
+    base.unpersist()
+    return values.select(F.col("id").alias("location_id"), (F.col("value") / total).alias("rank"))

@@ -53,15 +53,14 @@ def seed_zone_lookup(spark: SparkSession, zones: DataFrame, path: str) -> bool:
     """Store the zone lookup at ``path`` as header CSV unless a readable copy is there.
 
     Returns True when this call wrote the lookup. An existing readable copy is kept even
-    if ``zones`` differs. Every value is written quoted and with its white space, so
-    names such as "NA" or "None" and padded names read back exactly; a null stays null.
+    if ``zones`` differs. Every value is written with its white space, and quoted where
+    it needs to be, so names such as "NA" or "None", padded and empty ones read back exactly; a null stays null.
     The lookup is a small fixed dimension, so it is written as a single file.
     """
     if _readable_lookup(spark, path):
         return False
     (zones.select(*[F.col(c).cast("string") for c in ZONE_COLUMNS]).coalesce(1)
      .write.mode("append").option("header", True)
-     .option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
      .csv(path))

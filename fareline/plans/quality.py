@@ -109,12 +109,17 @@ def _name_key(zone) -> F.Column:
     return F.lower(strip_ws(zone))
 
 
+def _number_text(digits) -> F.Column:
+    """An integer of any length as text, so that equal numbers are equal texts."""
+    plain = F.regexp_replace(digits, "^[+-]?0*(?=[0-9])", "")
+    return F.when(digits.startswith("-") & (plain != "0"), F.concat(F.lit("-"), plain)).otherwise(plain)
+
+
 def zone_lookup_validation(zones: DataFrame) -> DataFrame:
     """One row per (LocationID as stored, issue) for each problem of the lookup."""
     lid = F.col("LocationID")
     z = zones.select("LocationID", "Zone", "service_zone",
-                     F.when(strip_ws(lid).rlike(r"^[+-]?[0-9]+$"),
-                            strip_ws(lid).cast("decimal(38,0)")).alias("_id"),
+                     F.when(strip_ws(lid).rlike(r"^[+-]?[0-9]+$"), _number_text(strip_ws(lid))).alias("_id"),
                      _name_key(F.col("Zone")).alias("_name"))
     id_counts = (z.where(F.col("_id").isNotNull()).groupBy("_id")
                  .agg(F.count(F.lit(1)).alias("_id_rows")))

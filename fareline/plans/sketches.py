@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.schema import PICKUP, SOURCE_COLUMNS
@@ -66,14 +66,15 @@ def top_routes(valid: DataFrame, k: int = 20) -> DataFrame:
 
 
 def stratified_sample(df: DataFrame, fraction: float | Mapping[tuple, float] = 0.01,
-                      seed: int = 42, strata: tuple[str, ...] = tuple(SOURCE_COLUMNS)) -> DataFrame:
+                      seed: int = 42, row: Column | None = None, strata: tuple[str, ...] = tuple(SOURCE_COLUMNS)) -> DataFrame:
     """Bernoulli sample of each stratum: every row is kept independently.
 
     ``fraction`` is one rate for all strata or a mapping from stratum key (a tuple of
     ``strata`` values) to its rate; strata not listed are not sampled. A stratum of
     n rows yields fraction * n rows give or take a few standard deviations; no stratum
-    is ever gathered in one place. The random stream is seeded per input partition, so
-    the same seed over the same input gives the same rows.
+    is ever gathered in one place. ``row`` is a column that names each input row, such as
+    a hash of its file and row number: the same seed then chooses the same rows however
+    the input is split. Without it, the choice depends on the partitions.
     """
     if isinstance(fraction, Mapping):
         rate = None
@@ -86,4 +87,7 @@ def stratified_sample(df: DataFrame, fraction: float | Mapping[tuple, float] = 0
         rate = F.lit(0.0) if rate is None else rate.otherwise(0.0)
     else:
         rate = F.lit(float(fraction))
-    return df.where(F.rand(seed) < rate)
+    if row is None:
+        return df.where(F.rand(seed) < rate)
+    steps = 1 << 30
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), row), F.lit(steps)) < rate * steps)

@@ -59,6 +59,8 @@ def _copy(source, out) -> int:
         while True:
             chunk = source.read(_CHUNK)
             if not chunk:
+                if getattr(source, "length", None):  # an HTTP response still expects bytes
+                    raise FetchError(f"download cut short after {total} bytes")
                 return total
             out.write(chunk)
             total += len(chunk)

@@ -39,16 +39,20 @@ def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def conform_trips(raw: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def conform_trips(raw: DataFrame, time_zone: str = "UTC",
+                  columns: list[str] | None = None) -> DataFrame:
     """Cast a raw trip frame of any layout to the 21-column current layout, by name.
 
     Zoned (``timestamp``) times are read as wall-clock times in ``time_zone``; numeric
     columns of another width are cast; congestion_surcharge and airport_fee, which older
-    layouts lack, become null. Any other missing column is an analysis error.
+    layouts lack, become null. Any other missing column is an analysis error. ``columns``
+    names those to keep, for files that don't carry all of them.
     """
     types = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
     for name, dtype in RAW_TRIP_FIELDS:
+        if columns is not None and name not in columns:
+            continue
         if name not in types and name in OPTIONAL_RAW_COLUMNS:
             cols.append(F.lit(None).cast(dtype).alias(name))
             continue
@@ -69,12 +73,15 @@ def read_all_trips(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a zone lookup stored as CSV with a header row; every column is text.
 
-    No schema inference and no null markers other than an empty field, so names such as
-    "NA" and "None" stay names, and white space is kept.
+    No schema inference and no null markers other than a field without quotes or text, so
+    names such as "NA" and "None" stay names, and empty strings in quotes, line breaks and
+    white space are kept.
     """
     return (spark.read.option("header", True)
             .option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8")
+            .option("multiLine", True)
+            .option("emptyValue", "").option("nullValue", "\x01")
             .csv(path))

@@ -7,6 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from fareline import jobs
 from fareline.operators.cleaning import valid_trips
 from fareline.plans import graph, sketches
 from fareline.sources import tables
@@ -67,6 +68,15 @@ def test_stratified_sample_bounds_and_repeatability(spark, sf001):
     assert sample.exceptAll(valid).count() == 0
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    rows = []
+    for size in ("128m", "200k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        rows.append(sorted(map(str, jobs.stratified_trip_sample(spark, sf001).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows[0] and rows[0] == rows[1]
+
+
 def _numpy_pagerank(edges, d=0.85):
     ids = sorted({s for s, _, _ in edges} | {t for _, t, _ in edges})
     idx = {v: i for i, v in enumerate(ids)}
@@ -83,18 +93,17 @@ def _numpy_pagerank(edges, d=0.85):
     return dict(zip(ids, r))
 
 
-def test_pagerank_matches_numpy_on_both_paths(spark):
+def test_pagerank_matches_numpy(spark):
     # a made-up graph with a self-loop, a dangling node (5) and uneven weights
     edges = [(1, 2, 3.0), (2, 1, 1.0), (2, 3, 2.0), (3, 3, 1.0), (3, 1, 4.0), (4, 5, 1.0),
              (1, 4, 1.0)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint, w double")
     exact = _numpy_pagerank(edges)
-    for limit in (10, 0):
-        got = {r.location_id: r.rank for r in graph.pagerank(df, max_task_edges=limit).collect()}
-        assert set(got) == set(exact)
-        assert abs(sum(got.values()) - 1) < 1e-6
-        for k, v in exact.items():
-            assert abs(got[k] - v) <= 1e-3 * v
+    got = {r.location_id: r.rank for r in graph.pagerank(df).collect()}
+    assert set(got) == set(exact)
+    assert abs(sum(got.values()) - 1) < 1e-6
+    for k, v in exact.items():
+        assert abs(got[k] - v) <= 1e-3 * v
 
 
 def test_zone_pagerank_matches_numpy_on_trip_graph(spark, sf001):
