@@ -21,18 +21,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ste
              steps_per_round: int = 5) -> DataFrame:
     """PageRank of a weighted graph, with the mass of dead ends spread evenly.
 
-    ``edges`` has one row per (src, dst) with its weight ``w``. Every node starts from 1 and
-    repeatedly gets 1 plus its damped share of its predecessors' values. Dead ends lose
-    their mass on the way, which the final division by the sum makes up for exactly. Each
-    step is one join with the normalized edges and one aggregate. After every few steps the
-    values are checkpointed in the session's folder, and the work ends once none has
-    changed by more than ``tol`` of itself.
+    ``edges`` has one row per (src, dst) with its weight ``w``. Every node starts from the
+    mean value and repeatedly gets 1 plus its damped share of its predecessors' values.
+    Dead ends lose their mass on the way, which the final division by the sum makes up for
+    exactly. Each step is one join with the normalized edges and one aggregate. After every
+    few steps the values are checkpointed in the session's folder, and the work ends once
+    none has changed by more than ``tol`` of itself.
     """
     out = edges.groupBy("src").agg(F.sum("w").alias("total"))
     shares = edges.join(out, "src").select("src", "dst", (damping * F.col("w") / F.col("total")).alias("share")).persist()
     base = (edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
             .select("id", F.lit(1.0).alias("value")).persist())
-    values = base
+    values = base.withColumn("value", F.lit(1 / (1 - damping)))
     for _ in range(0, max_steps, steps_per_round):
         new = values
         for _ in range(steps_per_round):
