@@ -7,12 +7,16 @@ folder under the session's ``spark.checkpoint.dir`` and return what they wrote,
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.periods import batch_filter
 from fareline.operators import cleaning, features, lookups
-from fareline.plans import dashboards, loadruns, process, quality, warehouse
+from fareline.plans import dashboards, loadruns, month_table, process, quality, warehouse
 from fareline.schema import (
+    ANALYSIS_SCHEMA,
     PROCESSED_COLUMNS,
     RAW_TRIP_COLUMNS,
     SOURCE_COLUMNS,
@@ -353,16 +357,21 @@ def months_missing_from_warehouse(spark, data_dir):
 
 def replace_source_months(spark, data_dir, months=None):
     """Copy the analysis table, then replace the chosen source months (default: every
-    month of trip_records) with freshly processed rows, in one dynamic overwrite."""
+    month of trip_records) with freshly processed rows, in one atomic step.
+
+    A chosen month whose raw rows are all invalid ends up empty; one without raw rows
+    keeps its earlier rows.
+    """
+    started = datetime.datetime.now()
     target = fresh_dir(spark, "analysis")
-    warehouse.copy_table(_loaded(spark, data_dir), target)
+    loaded = _loaded(spark, data_dir)
+    month_table.replace_months(loaded, loaded, target)
     raw = _trips(spark, data_dir)
     if months is not None:
-        from fareline.functions.periods import batch_filter
         raw = raw.where(batch_filter(months))
     fresh = process.process_trips(raw, _zones(spark, data_dir), keep=tuple(SOURCE_COLUMNS))
-    warehouse.replace_months(process.stamp_load(fresh), target)
-    return warehouse.read_analysis_table(spark, target)
+    month_table.replace_months(process.stamp_load(fresh, started), raw, target)
+    return month_table.read(spark, target, ANALYSIS_SCHEMA)
 
 
 # ------------------------------------------------------------------ load runs

@@ -74,6 +74,21 @@ PROCESSED_COLUMNS = [
 # The analysis table: processed rows, their source month and the time of the load.
 ANALYSIS_COLUMNS = PROCESSED_COLUMNS + SOURCE_COLUMNS + ["loaded_at"]
 
+_TEXT_COLUMNS = {"payment_type", "pickup_location", "dropoff_location", "day", "season"}
+_TIME_COLUMNS = {PICKUP, DROPOFF, "loaded_at"}
+_DOUBLE_COLUMNS = {"passenger_count", "trip_distance", "tip_amount", "total_amount"}
+
+
+def _analysis_type(column: str) -> T.DataType:
+    if column in _TEXT_COLUMNS:
+        return T.StringType()
+    if column in _TIME_COLUMNS:
+        return T.TimestampNTZType()
+    return T.DoubleType() if column in _DOUBLE_COLUMNS else T.IntegerType()
+
+
+ANALYSIS_SCHEMA = T.StructType([T.StructField(c, _analysis_type(c)) for c in ANALYSIS_COLUMNS])
+
 # The zone lookup as stored: four text columns.
 ZONE_COLUMNS = ["LocationID", "Borough", "Zone", "service_zone"]
 ZONE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ZONE_COLUMNS])

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.functions.periods import PeriodError, normalize_periods
-from fareline.plans import lake, process, warehouse
-from fareline.schema import PROCESSED_COLUMNS, SOURCE_COLUMNS
+from fareline.plans import lake, month_table, process, warehouse
+from fareline.schema import ANALYSIS_SCHEMA, PROCESSED_COLUMNS, SOURCE_COLUMNS
 from fareline.sources import tables
 from rows import raw_frame, zone_frame
 
@@ -120,14 +120,57 @@ def test_replace_months_and_keep_latest(spark, tmp_path):
              for r in warehouse.repeated_month_loads(table).collect()}
     assert loads == {1: (2, 16, 8), 2: (1, 8, 8)}
     # replace January only; February stays as it was
-    warehouse.replace_months(_analysis_rows(spark, 2020, 1, t3), path)
-    after = warehouse.read_analysis_table(spark, path)
+    months = str(tmp_path / "months")
+    month_table.replace_months(table, table, months)
+    january = _analysis_rows(spark, 2020, 1, t3)
+    month_table.replace_months(january, january, months)
+    after = month_table.read(spark, months, ANALYSIS_SCHEMA)
     assert after.where(F.col("source_month") == 1).select("loaded_at").distinct().collect()[0][0] == t3
     assert after.where(F.col("source_month") == 1).count() == 8
     assert _same(after.where(F.col("source_month") == 2), table.where(F.col("source_month") == 2))
     assert after.columns == PROCESSED_COLUMNS + SOURCE_COLUMNS + ["loaded_at"]
 
 
+def test_month_with_only_invalid_rows_becomes_empty(spark, tmp_path):
+    path = str(tmp_path / "months")
+    both = _analysis_rows(spark, 2020, 1, None).unionByName(_analysis_rows(spark, 2020, 2, None))
+    month_table.replace_months(both, both, path)
+    raw = raw_frame(spark, year=2020, month=1).withColumn("total_amount", F.lit(-1.0))
+    fresh = process.process_trips(raw, zone_frame(spark), keep=tuple(SOURCE_COLUMNS))
+    month_table.replace_months(process.stamp_load(fresh), raw, path)
+    after = month_table.read(spark, path, ANALYSIS_SCHEMA)
+    assert [tuple(r) for r in after.groupBy("source_month").count().collect()] == [(2, 8)]
+    replaced = [r.folder for r in month_table.replaced_folders(spark, path).collect()]
+    assert len(replaced) == 1 and replaced[0].endswith("/source_year=2020/source_month=1")
+
+
+def test_load_that_dies_before_its_log_entry_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "months")
+    rows = _analysis_rows(spark, 2020, 1, dt.datetime(2020, 2, 1))
+    month_table.replace_months(rows, rows, path)
+
+    def lost():
+        raise RuntimeError("made-up crash after the rows are written")
+
+    monkeypatch.setattr(month_table.time, "time_ns", lost)
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        month_table.replace_months(rows.limit(1), rows, path)
+    assert _same(month_table.read(spark, path, ANALYSIS_SCHEMA), rows)
+
+
+def test_rows_without_a_source_month_are_a_month_of_their_own(spark, tmp_path):
+    path = str(tmp_path / "months")
+    rows = _analysis_rows(spark, 2020, 1, None)
+    stray = rows.withColumn("source_month", F.lit(None).cast("int"))
+    month_table.create(spark, path)
+    assert month_table.read(spark, path, ANALYSIS_SCHEMA).count() == 0
+    for _ in range(2):
+        month_table.replace_months(stray, stray, path)
+        month_table.replace_months(rows, rows, path)
+    after = month_table.read(spark, path, ANALYSIS_SCHEMA)
+    assert {r.source_month: r["count"] for r in after.groupBy("source_month").count().collect()} == {None: 8, 1: 8}
+
+
 def test_replace_source_months_job(spark, sf001):
     from fareline import jobs
     out = jobs.replace_source_months(spark, sf001)
