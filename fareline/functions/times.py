@@ -85,13 +85,3 @@ def month_start(year: Column, month: Column) -> Column:
 def next_month_start(year: Column, month: Column) -> Column:
     """First instant of the calendar month after (year, month)."""
     return F.add_months(F.make_date(year, month, F.lit(1)), 1).cast("timestamp_ntz")
-
-
-def as_utc_instant(ts: Column) -> Column:
-    """Read a wall-clock time as a UTC instant (for event-time watermarks)."""
-    return F.timestamp_micros(epoch_micros(ts))
-
-
-def instant_to_wall_clock(ts: Column) -> Column:
-    """Inverse of :func:`as_utc_instant`."""
-    return wall_clock(ts, "UTC")

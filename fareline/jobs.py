@@ -11,6 +11,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.functions.periods import batch_filter
 from fareline.operators import cleaning, features, lookups
@@ -18,7 +19,7 @@ from fareline.plans import dashboards, loadruns, month_table, process, quality,
 from fareline.schema import (
     ANALYSIS_SCHEMA,
     PROCESSED_COLUMNS,
-    RAW_TRIP_COLUMNS,
+    RAW_TRIP_SCHEMA,
     SOURCE_COLUMNS,
     TRIP_COLUMNS,
     ZONE_COLUMNS,
@@ -435,15 +436,14 @@ def _landed_lake(spark, data_dir) -> str:
     return path
 
 
-def incremental_trip_load(spark, data_dir, max_files_per_trigger=4):
+def incremental_trip_load(spark, data_dir):
     """Stream the landed raw months into a new analysis table; return its rows."""
     from fareline.streaming import trips as streams
     lake_path = _landed_lake(spark, data_dir)
     table, ckpt = fresh_dir(spark, "analysis"), fresh_dir(spark, "checkpoint")
-    streams.incremental_trip_load(
-        streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
-        _zones(spark, data_dir), table, ckpt)
-    return warehouse.read_analysis_table(spark, table, PROCESSED_COLUMNS + SOURCE_COLUMNS)
+    streams.incremental_trip_load(spark, lake_path, _zones(spark, data_dir), table, ckpt)
+    return month_table.read(spark, table, T.StructType(
+        [ANALYSIS_SCHEMA[c] for c in PROCESSED_COLUMNS + SOURCE_COLUMNS]))
 
 
 def stream_zone_hour_counts(spark, data_dir, max_files_per_trigger=4):
@@ -457,24 +457,22 @@ def stream_zone_hour_counts(spark, data_dir, max_files_per_trigger=4):
         "window_start", "PULocationID", "trips")
 
 
-def stream_watermark_hour_counts(spark, data_dir, max_files_per_trigger=1):
+def stream_watermark_hour_counts(spark, data_dir):
     """Stream hourly pickup counts closed after a lateness allowance; return them."""
     from fareline.streaming import trips as streams
     lake_path = _landed_lake(spark, data_dir)
-    table, ckpt = fresh_dir(spark, "hours"), fresh_dir(spark, "checkpoint")
-    streams.watermarked_hour_counts(
-        streams.read_trip_stream(spark, lake_path, max_files_per_trigger), table, ckpt)
-    return spark.read.parquet(table)
+    table, faults = fresh_dir(spark, "hours"), fresh_dir(spark, "clock-faults")
+    streams.month_hour_counts(spark, lake_path, table, faults, fresh_dir(spark, "checkpoint"))
+    return streams.read_closed_hours(spark, table)
 
 
-def stream_dedupe_trips(spark, data_dir, max_files_per_trigger=4):
+def stream_dedupe_trips(spark, data_dir):
     """Stream each distinct raw row once; return the rows passed on."""
     from fareline.streaming import trips as streams
     lake_path = _landed_lake(spark, data_dir)
     table, ckpt = fresh_dir(spark, "distinct"), fresh_dir(spark, "checkpoint")
-    streams.dedupe_trips(streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
-                         table, ckpt)
-    return spark.read.parquet(table).select(*RAW_TRIP_COLUMNS)
+    streams.dedupe_trips(spark, lake_path, table, ckpt)
+    return month_table.read(spark, table, RAW_TRIP_SCHEMA)
 
 
 def stream_validate_and_quarantine(spark, data_dir, max_files_per_trigger=4):

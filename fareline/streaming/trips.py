@@ -2,32 +2,42 @@
 
 The raw lake (see ``fareline.plans.lake``) is a Parquet folder partitioned by source
 month; a new monthly file is a new input file for these streams. Every job keeps a
-checkpoint, so a stopped job resumes where it left off, and every sink is exactly-once:
-either Spark's file sink, whose commit log ignores files of unfinished batches, or an
-append-only table whose reader tolerates a replayed batch.
+checkpoint, so a stopped job resumes where it left off.
+
+Loads that must hold each month exactly once (the analysis rows, the distinct rows and the
+hourly counts) use the stream to learn which months changed, and replace those months whole
+(see ``fareline.plans.month_table``). Their result doesn't depend on how a month is
+split into files, in which order files arrive, or how often a month is landed or a batch
+repeated, and they keep no state but their own tables. The other jobs append what arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.functions.times import (
-    as_utc_instant,
-    hour_start,
-    instant_to_wall_clock,
-    month_start,
-    next_month_start,
-    plus_days,
-)
+from fareline.functions.times import hour_start, month_start, next_month_start, plus_days, plus_hours
 from fareline.operators.cleaning import rejection_reason, valid_trips
+from fareline.plans import month_table
 from fareline.plans.process import process_trips
+from fareline.plans.quality import distinct_raw_trips
 from fareline.schema import PICKUP, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, SOURCE_COLUMNS, TRIP_COLUMNS
 
 ROUTE_ONWARD = "onward"
 ROUTE_QUARANTINE = "quarantine"
 
+_SOURCE_FIELDS = [T.StructField(c, T.IntegerType()) for c in SOURCE_COLUMNS]
+MONTH_HOUR_SCHEMA = T.StructType([
+    *_SOURCE_FIELDS, T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("trips", T.LongType()), T.StructField("last_pickup", T.TimestampNTZType())])
+CLOCK_FAULT_SCHEMA = T.StructType([
+    *[RAW_TRIP_SCHEMA[c] for c in TRIP_COLUMNS], *_SOURCE_FIELDS, T.StructField("reason", T.StringType())])
+
 
 def read_trip_stream(spark: SparkSession, lake_path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,17 +58,46 @@ def _run(writer, available_now: bool = True, path: str | None = None):
     return query
 
 
-def incremental_trip_load(stream: DataFrame, zones: DataFrame, table_path: str,
+def follow_months(spark: SparkSession, lake_path: str, checkpoint: str,
+                  replace: Callable[[DataFrame, DataFrame], None], available_now: bool = True):
+    """Call ``replace(rows, months)`` for the source months whose files are new in the lake.
+
+    ``rows`` are all rows that the lake now holds for those months. The stream itself
+    reads only the months' folder names. A file that is gone by the time its batch runs
+    was replaced by a newer one, which brings a batch of its own.
+    """
+    changed = (spark.readStream.schema(RAW_TRIP_SCHEMA).option("ignoreMissingFiles", True)
+               .parquet(lake_path).select(*SOURCE_COLUMNS))
+
+    def replace_changed(batch: DataFrame, batch_id: int) -> None:
+        found = batch.distinct().collect()  # one row a month
+        if not found:
+            return
+        session = batch.sparkSession
+        in_batch = reduce(or_, [F.col("source_year").eqNullSafe(F.lit(r[0]))
+                                & F.col("source_month").eqNullSafe(F.lit(r[1])) for r in found])
+        lake = session.read.schema(RAW_TRIP_SCHEMA).parquet(lake_path).select(*RAW_TRIP_COLUMNS)
+        months = session.createDataFrame(found, batch.schema)
+        replace(lake.where(in_batch), months)
+
+    writer = (changed.writeStream.foreachBatch(replace_changed)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
+def incremental_trip_load(spark: SparkSession, lake_path: str, zones: DataFrame, table_path: str,
                           checkpoint: str, available_now: bool = True):
-    """Process arriving raw trips and append them, with source month, to the analysis table.
+    """Process arriving raw months into the analysis table, a month table.
 
-    The lookup is a static broadcast side of a stream-static left join. The file sink's
-    commit log makes each row land exactly once across restarts.
+    A month that is landed again replaces its earlier rows.
     """
-    rows = process_trips(stream, zones, keep=tuple(SOURCE_COLUMNS))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy(*SOURCE_COLUMNS))
-    return _run(writer, available_now, table_path)
+    month_table.create(spark, table_path)
+
+    def load(rows: DataFrame, months: DataFrame) -> None:
+        month_table.replace_months(process_trips(rows, zones, keep=tuple(SOURCE_COLUMNS)),
+                                   months, table_path)
+
+    return follow_months(spark, lake_path, checkpoint, load, available_now)
 
 
 def zone_hour_counts(stream: DataFrame, table_path: str, checkpoint: str,
@@ -98,53 +137,81 @@ def compact_zone_hour_counts(spark: SparkSession, table_path: str, compacted_pat
     read_zone_hour_counts(spark, table_path).write.mode("errorifexists").parquet(compacted_path)
 
 
-def watermarked_hour_counts(stream: DataFrame, table_path: str, checkpoint: str,
-                            lateness: str = "2 hours", available_now: bool = True):
-    """Hourly valid pickups, each hour closed once the watermark passes it.
-
-    Pickup times are wall-clock; they are read as UTC instants for the event-time
-    watermark. A row arriving after its hour has closed is dropped by Spark. Only rows
-    whose pickup lies within a day of their source month take part, so one far-future
-    meter clock cannot push the watermark past every real hour.
-    """
+def _clock_fault() -> Column:
+    """Why a pickup time can't belong to its source month's file, or null when it can."""
     start = month_start(F.col("source_year"), F.col("source_month"))
     end = next_month_start(F.col("source_year"), F.col("source_month"))
-    plausible = ((F.col(PICKUP) >= plus_days(start, -1)) & (F.col(PICKUP) < plus_days(end, 1)))
-    events = (valid_trips(stream).where(F.col(PICKUP).isNotNull() & plausible)
-              .select(as_utc_instant(F.col(PICKUP)).alias("event_time")))
-    counts = (events.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("trips"))
-              .select(instant_to_wall_clock(F.col("window.start")).alias("window_start"),
-                      instant_to_wall_clock(F.col("window.end")).alias("window_end"), "trips"))
-    writer = (counts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now, table_path)
+    return (F.when(F.col(PICKUP).isNull(), "pickup_missing")
+            .when(start.isNull(), "source_month_missing")
+            .when(F.col(PICKUP) < plus_days(start, -1), "pickup_before_month")
+            .when(F.col(PICKUP) >= plus_days(end, 1), "pickup_after_month"))
+
+
+def month_hour_counts(spark: SparkSession, lake_path: str, table_path: str, faults_path: str,
+                      checkpoint: str, available_now: bool = True):
+    """Keep valid pickups per source month and clock hour up to date as months arrive.
+
+    Rows whose pickup lies more than a day outside their source month, or is missing, go
+    to the month table ``faults_path`` with a reason. :func:`read_closed_hours` gives the
+    hours that are closed.
+    """
+    month_table.create(spark, table_path)
+    month_table.create(spark, faults_path)
+
+    def count(rows: DataFrame, months: DataFrame) -> None:
+        checked = valid_trips(rows).withColumn("reason", _clock_fault())
+        month_table.replace_months(
+            checked.where(F.col("reason").isNotNull()).select(*CLOCK_FAULT_SCHEMA.names), months, faults_path)
+        hours = (checked.where(F.col("reason").isNull())
+                 .groupBy(*SOURCE_COLUMNS, hour_start(F.col(PICKUP)).alias("window_start"))
+                 .agg(F.count(F.lit(1)).alias("trips"), F.max(PICKUP).alias("last_pickup")))
+        month_table.replace_months(hours, months, table_path)
 
+    return follow_months(spark, lake_path, checkpoint, count, available_now)
 
-def _canonical_doubles(df: DataFrame) -> DataFrame:
-    """Give every double one bit pattern per value (-0.0 as 0.0, one NaN), as batch
-    grouping does, so streaming deduplication treats equal values as equal."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.DoubleType):
-            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
 
+def read_closed_hours(spark: SparkSession, table_path: str, lateness_hours: int = 2) -> DataFrame:
+    """Hourly pickups of the hours that are closed, with the trips that came too late.
 
-def dedupe_trips(stream: DataFrame, table_path: str, checkpoint: str,
+    Months count as arriving in calendar order. Once a month is in, the watermark stands
+    at its latest pickup, or at its end if that is earlier, less the lateness allowance.
+    Hours that end by then are closed: rows of later months no longer change ``trips``
+    and are counted in ``late_trips``. Hours that end after the last month's watermark
+    are still open and left out.
+    """
+    counts = month_table.read(spark, table_path, MONTH_HOUR_SCHEMA)
+    end = next_month_start(F.col("source_year"), F.col("source_month"))
+    reached = counts.groupBy(*SOURCE_COLUMNS).agg(F.max("last_pickup").alias("last"))
+    reached = reached.select(*SOURCE_COLUMNS, plus_hours(F.least("last", end), -lateness_hours).alias("mark"))
+    # the window sorts one row a month
+    so_far = Window.orderBy(*SOURCE_COLUMNS)
+    marks = reached.select(
+        *SOURCE_COLUMNS,
+        F.max("mark").over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("closed_before"),
+        F.max("mark").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("closed_now"))
+    late = F.coalesce(F.col("window_end") <= F.col("closed_before"), F.lit(False))
+    return (counts.join(marks, SOURCE_COLUMNS)
+            .withColumn("window_end", plus_hours(F.col("window_start"), 1))
+            .where(F.col("window_end") <= F.col("closed_now"))
+            .groupBy("window_start", "window_end")
+            .agg(F.sum(F.when(late, 0).otherwise(F.col("trips"))).alias("trips"),
+                 F.sum(F.when(late, F.col("trips")).otherwise(0)).alias("late_trips")))
+
+
+def dedupe_trips(spark: SparkSession, lake_path: str, table_path: str, checkpoint: str,
                  available_now: bool = True):
-    """Pass each distinct raw row on once, dropping later exact copies, across restarts.
+    """Pass each distinct raw row on once, dropping exact copies, across restarts.
 
-    The state keeps every distinct row seen, since a copy may arrive in any later file;
-    at scale, run it with the RocksDB state store provider.
+    The source month is part of a row, so all copies of a row belong to one month, and
+    comparing the rows of the months that changed finds every copy.
     """
-    distinct = _canonical_doubles(stream).dropDuplicates()
-    writer = (distinct.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now, table_path)
+    month_table.create(spark, table_path)
+
+    def keep_distinct(rows: DataFrame, months: DataFrame) -> None:
+        month_table.replace_months(distinct_raw_trips(rows), months, table_path)
+
+    return follow_months(spark, lake_path, checkpoint, keep_distinct, available_now)
 
 
 def validate_and_route(stream: DataFrame, table_path: str, checkpoint: str,

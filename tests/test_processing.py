@@ -161,10 +161,8 @@ def test_flagship_plan_is_scan_filter_two_broadcasts_no_shuffle(spark, sf0001):
 
 def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
     from fareline.functions.times import (
-        as_utc_instant,
         epoch_micros,
         from_epoch_micros,
-        instant_to_wall_clock,
         plus_hours,
         seconds_between,
     )
@@ -181,10 +179,9 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
         rows = df.select(
             seconds_between(F.col("a"), F.col("b")).alias("s"),
             (from_epoch_micros(epoch_micros(F.col("a"))) == F.col("a")).alias("round_trip"),
-            (instant_to_wall_clock(as_utc_instant(F.col("a"))) == F.col("a")).alias("instant"),
             plus_hours(F.col("a"), 1).alias("later")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r.s for r in rows] == [3600, 3600, -2399]
-    assert all(r.round_trip and r.instant for r in rows)
+    assert all(r.round_trip for r in rows)
     assert rows[0].later == dt.datetime(2020, 3, 8, 2, 30)

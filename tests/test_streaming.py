@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fareline.operators.cleaning import clean_trips, quarantine_trips
-from fareline.plans import dashboards, lake, process, quality, warehouse
-from fareline.schema import PROCESSED_COLUMNS, RAW_TRIP_COLUMNS, SOURCE_COLUMNS
+from fareline.operators.cleaning import clean_trips, quarantine_trips, valid_trips
+from fareline.plans import dashboards, lake, month_table, process, quality
+from fareline.schema import ANALYSIS_SCHEMA, PROCESSED_COLUMNS, RAW_TRIP_SCHEMA, SOURCE_COLUMNS
 from fareline.sources import tables
 from fareline.streaming import trips as streams
+from rows import raw_frame
 
 
 def _same(a, b) -> bool:
@@ -22,23 +24,35 @@ def _split_months(raw):
 
 
 def _grow_and_run(spark, raw, tmp_path, run):
-    """Land 2020, run the stream, land 2021 (with a repeat of 2020 rows), run again."""
+    """Land 2020, run the stream, land 2021, run again; ``run`` takes the lake's stream."""
+    _grow_and_follow(spark, raw, tmp_path,
+                     lambda lake_path: run(streams.read_trip_stream(spark, lake_path, max_files_per_trigger=3)))
+
+
+def _grow_and_follow(spark, raw, tmp_path, run, parts=1):
+    """As above, for a ``run`` that takes the lake's path; each month lands in ``parts`` files."""
     lake_path = str(tmp_path / "lake")
-    first, second = _split_months(raw)
-    lake.land_all_months(first, lake_path)
-    run(streams.read_trip_stream(spark, lake_path, max_files_per_trigger=3))
-    lake.land_all_months(second, lake_path)
-    run(streams.read_trip_stream(spark, lake_path, max_files_per_trigger=3))
+    for year in _split_months(raw):
+        lake.land_all_months(year.repartition(parts), lake_path)
+        run(lake_path)
+
 
+ANALYSIS_ROWS = T.StructType([ANALYSIS_SCHEMA[c] for c in PROCESSED_COLUMNS + SOURCE_COLUMNS])
 
-def test_incremental_load_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
+
+def test_incremental_load_holds_each_month_once_after_restarts_and_repeats(spark, sf0001, tmp_path):
     raw = tables.conform_trips(tables.read_table(spark, sf0001, tables.TRIPS))
     zones = tables.read_table(spark, sf0001, tables.ZONES)
     table, ckpt = str(tmp_path / "analysis"), str(tmp_path / "ckpt")
-    _grow_and_run(spark, raw, tmp_path,
-                  lambda s: streams.incremental_trip_load(s, zones, table, ckpt))
-    got = warehouse.read_analysis_table(spark, table, PROCESSED_COLUMNS + SOURCE_COLUMNS)
-    assert _same(got, process.process_trips(raw, zones, keep=tuple(SOURCE_COLUMNS)))
+
+    def run(lake_path):
+        streams.incremental_trip_load(spark, lake_path, zones, table, ckpt)
+
+    _grow_and_follow(spark, raw, tmp_path, run, parts=2)
+    expected = process.process_trips(raw, zones, keep=tuple(SOURCE_COLUMNS))
+    assert _same(month_table.read(spark, table, ANALYSIS_ROWS), expected)
+    _grow_and_follow(spark, raw.where("source_month < 3"), tmp_path, run)  # landed again, unchanged
+    assert _same(month_table.read(spark, table, ANALYSIS_ROWS), expected)
 
 
 def test_stream_dedupe_across_restarts(spark, sf0001, tmp_path):
@@ -48,10 +62,9 @@ def test_stream_dedupe_across_restarts(spark, sf0001, tmp_path):
         "source_year", F.lit(2021))
     grown = raw.unionByName(copies).unionByName(copies)
     table, ckpt = str(tmp_path / "distinct"), str(tmp_path / "ckpt")
-    _grow_and_run(spark, grown, tmp_path, lambda s: streams.dedupe_trips(s, table, ckpt))
-    got = spark.read.parquet(table).select(*RAW_TRIP_COLUMNS)
-    assert got.count() == quality.distinct_raw_trips(grown).count()
-    assert _same(got, quality.distinct_raw_trips(grown))
+    _grow_and_follow(spark, grown, tmp_path,
+                     lambda lake_path: streams.dedupe_trips(spark, lake_path, table, ckpt), parts=2)
+    assert _same(month_table.read(spark, table, RAW_TRIP_SCHEMA), quality.distinct_raw_trips(grown))
 
 
 def test_stream_routes_every_row_once(spark, sf0001, tmp_path):
@@ -68,7 +81,6 @@ def test_stream_zone_hour_counts_keep_late_rows(spark, sf0001, tmp_path):
     table, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     _grow_and_run(spark, raw, tmp_path, lambda s: streams.zone_hour_counts(s, table, ckpt))
     got = streams.read_zone_hour_counts(spark, table)
-    from fareline.operators.cleaning import valid_trips
     expected = dashboards.zone_hourly_demand(valid_trips(raw)).select(
         F.col("hour_start").alias("window_start"), "PULocationID", "trips")
     assert _same(got.select("window_start", "PULocationID", "trips"), expected)
@@ -78,18 +90,33 @@ def test_stream_zone_hour_counts_keep_late_rows(spark, sf0001, tmp_path):
                  expected)
 
 
-def test_watermark_counts_never_exceed_batch_counts(spark, sf0001, tmp_path):
+def test_closed_hours_do_not_depend_on_files(spark, sf0001, tmp_path):
     raw = tables.conform_trips(tables.read_table(spark, sf0001, tables.TRIPS))
-    table, ckpt = str(tmp_path / "hours"), str(tmp_path / "ckpt")
-    _grow_and_run(spark, raw, tmp_path,
-                  lambda s: streams.watermarked_hour_counts(s, table, ckpt))
-    got = spark.read.parquet(table)
-    from fareline.operators.cleaning import valid_trips
-    from fareline.functions.times import hour_start
-    exact = (valid_trips(raw).where(F.col("tpep_pickup_datetime").isNotNull())
-             .groupBy(hour_start(F.col("tpep_pickup_datetime")).alias("window_start"))
-             .agg(F.count(F.lit(1)).alias("exact")))
-    joined = got.join(exact, "window_start", "left")
-    assert joined.where(F.col("exact").isNull() | (F.col("trips") > F.col("exact"))).count() == 0
-    # closed hours hold most of the trips; late and stray rows are the only ones missing
-    assert got.agg(F.sum("trips")).first()[0] > 0.9 * valid_trips(raw).count()
+    got = []
+    for parts in (1, 4):
+        folder = tmp_path / str(parts)
+        table, faults, ckpt = (str(folder / name) for name in ("hours", "faults", "ckpt"))
+        _grow_and_follow(spark, raw, folder,
+                         lambda path: streams.month_hour_counts(spark, path, table, faults, ckpt), parts)
+        got.append(streams.read_closed_hours(spark, table))
+    assert _same(*got)
+    strays = month_table.read(spark, faults, streams.CLOCK_FAULT_SCHEMA).count()
+    counted = got[0].agg(F.sum("trips"), F.sum("late_trips")).first()
+    in_table = month_table.read(spark, table, streams.MONTH_HOUR_SCHEMA).agg(F.sum("trips")).first()[0]
+    assert in_table + strays == valid_trips(raw).count()  # every valid row is counted somewhere
+    assert counted[0] > 0.95 * in_table and sum(counted) <= in_table
+
+
+def test_hours_close_and_stray_clocks_are_kept_aside(spark, tmp_path):
+    # made-up pickups: (time, source month)
+    pickups = [("2020-01-10 10:20:00", 1), ("2020-01-31 22:30:00", 1), ("2031-01-01 00:00:00", 1), (None, 1),
+               ("2020-01-31 19:10:00", 2), ("2020-01-31 22:40:00", 2), ("2020-02-20 08:00:00", 2)]
+    rows = [(f"r{i}", at, None, 1, 1, 1, 2, 1, 0, 10) for i, (at, _) in enumerate(pickups)]
+    raw = raw_frame(spark, rows[:4], month=1).unionByName(raw_frame(spark, rows[4:], month=2))
+    lake_path, table, faults, ckpt = (str(tmp_path / name) for name in ("lake", "hours", "faults", "ckpt"))
+    lake.land_all_months(raw, lake_path)
+    streams.month_hour_counts(spark, lake_path, table, faults, ckpt)
+    hours = {(str(r.window_start), r.trips, r.late_trips) for r in streams.read_closed_hours(spark, table).collect()}
+    assert hours == {("2020-01-10 10:00:00", 1, 0), ("2020-01-31 19:00:00", 0, 1), ("2020-01-31 22:00:00", 2, 0)}
+    aside = month_table.read(spark, faults, streams.CLOCK_FAULT_SCHEMA).collect()
+    assert {r.reason for r in aside} == {"pickup_missing", "pickup_after_month"} and len(aside) == 2
