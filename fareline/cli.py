@@ -1,5 +1,8 @@
-"""Command-line entry: run the processing job, a backfill, or any named job.
+"""Command-line entry: load months from the web, run the processing job, a backfill, or any named job.
 
+    spark-submit -m fareline load --url "https://host/trips_{year}-{month}.parquet" \
+        --zones-url https://host/zones.csv file:///data/zones.csv --years 2020 --months 01 02 \
+        --lake /lake --output /warehouse/trips
     spark-submit -m fareline process --input trips/2020-01.parquet --zones zones.csv \
         --output /warehouse/trips
     spark-submit -m fareline backfill --tables /data/tables --years 2020 2021 \
@@ -38,6 +41,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", default="parquet")
     p.add_argument("--option", action="append")
 
+    w = sub.add_parser("load", help="fetch requested months from the web, store, process and append them")
+    w.add_argument("--url", required=True, help="address of a monthly file, with {year} and {month}")
+    w.add_argument("--zones-url", nargs="+", required=True, help="addresses of the zone lookup, tried in order")
+    w.add_argument("--years", nargs="+", default=["2020"])
+    w.add_argument("--months", nargs="+", default=["01", "02"])
+    w.add_argument("--lake", required=True, help="folder for the raw months and the zone lookup")
+    w.add_argument("--output", required=True)
+
     b = sub.add_parser("backfill", help="process requested months of a table folder")
     b.add_argument("--tables", required=True, help="folder of <table>.parquet datasets")
     b.add_argument("--years", nargs="+", default=["2020"])
@@ -61,11 +72,15 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "process":
         zones = (spark.read.parquet(args.zones) if args.zones.rstrip("/").endswith(".parquet")
                  else tables.read_zone_csv(spark, args.zones))
-        files = [tables.conform_trips(tables.read_trip_files(spark, path), columns=TRIP_COLUMNS) for path in args.input]
+        files = [tables.conform_trips(tables.read_trip_files(spark, path), columns=TRIP_COLUMNS)
+                 for path in args.input]
         raw = reduce(lambda one, other: one.unionByName(other), files)
         rows = process.process_trips(raw, zones)
         warehouse.append_rows(rows, args.output, fmt=args.format,
                               options=_options(args.option) or None)
+    elif args.command == "load":
+        from fareline.plans.web_load import load_months
+        load_months(spark, args.url, args.zones_url, args.lake, args.output, args.years, args.months)
     elif args.command == "backfill":
         raw = tables.read_all_trips(spark, args.tables)
         zones = tables.read_table(spark, args.tables, tables.ZONES)

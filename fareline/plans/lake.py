@@ -40,7 +40,7 @@ def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
                        for c in RAW_TRIP_COLUMNS])
 
 
-def _readable_lookup(spark: SparkSession, path: str) -> bool:
+def has_zone_lookup(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a CSV lookup with the expected header and at least one row."""
     try:
         stored = read_zone_csv(spark, path)
@@ -54,17 +54,17 @@ def seed_zone_lookup(spark: SparkSession, zones: DataFrame, path: str) -> bool:
 
     Returns True when this call wrote the lookup. An existing readable copy is kept even
     if ``zones`` differs. Every value is written with its white space, and quoted where
-    it needs to be, so names such as "NA" or "None", padded and empty ones read back exactly; a null stays null.
-    The lookup is a small fixed dimension, so it is written as a single file.
+    it needs to be, so names such as "NA" or "None", padded and empty ones read back
+    exactly; a null stays null. The lookup is a small fixed dimension, so it is written as a single file.
     """
-    if _readable_lookup(spark, path):
+    if has_zone_lookup(spark, path):
         return False
     (zones.select(*[F.col(c).cast("string") for c in ZONE_COLUMNS]).coalesce(1)
      .write.mode("append").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
      .csv(path))
-    if not _readable_lookup(spark, path):
+    if not has_zone_lookup(spark, path):
         raise RuntimeError(f"the zone lookup at {path} is still unreadable after seeding")
     return True
 

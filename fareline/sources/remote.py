@@ -2,7 +2,7 @@
 
 Each requested (year, month) becomes one row with its address. The rows are spread one
 per task; every task streams its file, with up to ``attempts`` tries, into a landing
-folder on shared storage and reports what it landed. The landed files are then read by
+folder on shared storage and reports what it landed and the columns it found. The landed files are then read by
 Spark's own Parquet reader, so a large monthly file is split by row groups across many
 tasks instead of being held by the task that fetched it. Only finished downloads are
 given their final name, so a retried task never exposes a partial file.
@@ -19,13 +19,14 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.schema import SOURCE_COLUMNS
-from fareline.sources.tables import conform_trips
+from fareline.schema import SOURCE_COLUMNS, ZONE_COLUMNS
+from fareline.sources.tables import conform_trips, read_zone_csv
 
 _CHUNK = 8 * 1024 * 1024
 
 FETCH_SCHEMA = ("year int, month int, url string, path string, bytes bigint, "
-                "attempts int, error string")
+                "attempts int, error string, layout string")
+_FETCH_COLUMNS = ["year", "month", "url", "path", "bytes", "attempts", "error", "layout"]
 
 
 class FetchError(RuntimeError):
@@ -70,32 +71,35 @@ def _fetch_tasks(landing: str, attempts: int, timeout: float,
                  getter: Callable[[str, float], object]):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
+        import pyarrow.parquet as pq
         from pyarrow import fs
 
         filesystem, root = fs.FileSystem.from_uri(landing)
         arrow_schema = pa.schema([("year", pa.int32()), ("month", pa.int32()),
                                   ("url", pa.string()), ("path", pa.string()),
                                   ("bytes", pa.int64()), ("attempts", pa.int32()),
-                                  ("error", pa.string())])
+                                  ("error", pa.string()), ("layout", pa.string())])
         for batch in batches:
-            out = {k: [] for k in ("year", "month", "url", "path", "bytes", "attempts", "error")}
+            out = {k: [] for k in _FETCH_COLUMNS}
             for row in batch.to_pylist():
                 url, year, month = row["url"], int(row["year"]), int(row["month"])
                 digest = hashlib.sha1(url.encode()).hexdigest()[:16]
                 folder = f"{root}/{year:04d}-{month:02d}"
                 final = f"{folder}/{digest}.parquet"
                 filesystem.create_dir(folder, recursive=True)
-                size, error, used = None, None, 0
+                size, error, used, layout = None, None, 0, None
                 for attempt in range(1, attempts + 1):
                     used = attempt
                     partial = f"{folder}/.{digest}.{uuid.uuid4().hex}.partial"
                     try:
                         with filesystem.open_output_stream(partial) as sink:
                             size = _copy(getter(url, timeout), sink)
+                        with filesystem.open_input_file(partial) as landed_file:
+                            layout = pq.read_schema(landed_file).remove_metadata().to_string()
                         filesystem.move(partial, final)
                         error = None
                         break
-                    except Exception as exc:  # network, status and storage errors all retry
+                    except Exception as exc:  # network, status, storage and format errors all retry
                         size, error = None, f"{type(exc).__name__}: {exc}"
                         try:
                             filesystem.delete_file(partial)
@@ -106,7 +110,7 @@ def _fetch_tasks(landing: str, attempts: int, timeout: float,
                 landed = f"{landing}/{year:04d}-{month:02d}/{digest}.parquet"
                 for key, value in (("year", year), ("month", month), ("url", url),
                                    ("path", landed if error is None else None), ("bytes", size),
-                                   ("attempts", used), ("error", error)):
+                                   ("attempts", used), ("error", error), ("layout", layout)):
                     out[key].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
     return run
@@ -120,8 +124,8 @@ def fetch_to_landing(batches: DataFrame, landing: str, url_template: str | None
     ``batches`` has integer ``year`` and ``month`` columns and either a ``url`` column
     or a ``url_template`` such as ``"https://host/trips_{year}-{month}.parquet"``
     (zero-padded). Repeated addresses are fetched once. Returns one row per address:
-    year, month, url, landed path (null on failure), bytes, attempts used and the last
-    error. The result is materialized once, as a checkpoint in the session's folder.
+    year, month, url, landed path (null on failure), bytes, attempts used, the last error
+    and the file's column layout. The result is materialized once, as a checkpoint in the session's folder.
     """
     if "url" not in batches.columns:
         if url_template is None:
@@ -135,7 +139,8 @@ def fetch_to_landing(batches: DataFrame, landing: str, url_template: str | None
     n = urls.count()
     if n == 0:
         return batches.sparkSession.createDataFrame([], FETCH_SCHEMA)
-    fetched = urls.repartition(n, "url").mapInArrow(
+    # ranges over distinct addresses give each file a task of its own
+    fetched = urls.repartitionByRange(n, "url", "year", "month").mapInArrow(
         _fetch_tasks(landing.rstrip("/"), attempts, timeout, getter), FETCH_SCHEMA)
     return fetched.checkpoint()
 
@@ -143,15 +148,14 @@ def fetch_to_landing(batches: DataFrame, landing: str, url_template: str | None
 def read_landed(spark: SparkSession, outcomes: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Raw rows of every landed file, conformed to the raw schema, with source month.
 
-    Files with the same Parquet schema are read together in one scan (one per file
-    layout), so Spark plans splits across all of them; the source month comes from the
-    landing folder name (``YYYY-MM``) of each row's file.
+    Files with the same columns are read together in one scan (one per file layout), so
+    Spark plans splits across all of them; the source month comes from the landing folder
+    name (``YYYY-MM``) of each row's file.
     """
     from fareline.schema import RAW_TRIP_SCHEMA
-    paths = [r["path"] for r in outcomes.where(F.col("path").isNotNull()).select("path").collect()]
     by_layout: dict[str, list[str]] = {}
-    for path in paths:
-        by_layout.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    for r in outcomes.where(F.col("path").isNotNull()).select("layout", "path").collect():
+        by_layout.setdefault(r["layout"], []).append(r["path"])
     parts = []
     for group in by_layout.values():
         raw = spark.read.parquet(*group)
@@ -176,13 +180,47 @@ def scan_remote_months(batches: DataFrame, landing: str, url_template: str | Non
     """Download the batches' files into ``landing`` and return their raw rows.
 
     With ``on_missing="error"`` a batch whose file failed every attempt fails the job
-    and the error names it; with ``"skip"`` it contributes no rows.
+    and the error names it. With ``"report"`` the rows have a further column,
+    ``fetch_error``: null in trip rows, and each failed batch gives one row that holds only
+    its source month and the last error.
     """
+    if on_missing not in ("error", "report"):
+        raise ValueError(f"on_missing is 'error' or 'report', not {on_missing!r}")
     spark = batches.sparkSession
     outcomes = fetch_to_landing(batches, landing, url_template, attempts, timeout, getter)
-    if on_missing == "error":
-        failed = outcomes.where(F.col("path").isNull()).orderBy("year", "month").collect()
-        if failed:
-            names = ", ".join(f"{r['year']:04d}-{r['month']:02d} ({r['error']})" for r in failed)
-            raise FetchError(f"not fetched after {attempts} attempts: {names}")
-    return read_landed(spark, outcomes)
+    failed = outcomes.where(F.col("path").isNull())
+    rows = read_landed(spark, outcomes)
+    if on_missing == "report":
+        reported = failed.select(F.col("year").alias("source_year"), F.col("month").alias("source_month"),
+                                 F.col("error").alias("fetch_error"))
+        return rows.withColumn("fetch_error", F.lit(None).cast("string")).unionByName(
+            reported, allowMissingColumns=True)
+    missing = failed.orderBy("year", "month").collect()
+    if missing:
+        names = ", ".join(f"{r['year']:04d}-{r['month']:02d} ({r['error']})" for r in missing)
+        raise FetchError(f"not fetched after {attempts} attempts: {names}")
+    return rows
+
+
+def fetch_zone_lookup(spark: SparkSession, addresses: list[str], landing: str,
+                      timeout: float = 120.0) -> DataFrame:
+    """The zone lookup from the first address that gives one with its columns and a row.
+
+    List the public address first and a copy of your own after it, such as
+    ``file:///data/zones.csv``. The lookup is a small file, so the calling process copies it.
+    """
+    from pyarrow import fs
+    filesystem, root = fs.FileSystem.from_uri(landing.rstrip("/"))
+    errors = []
+    for i, url in enumerate(addresses):
+        try:
+            filesystem.create_dir(f"{root}/{i}", recursive=True)
+            with filesystem.open_output_stream(f"{root}/{i}/zones.csv") as sink:
+                _copy(http_get(url, timeout), sink)
+            zones = read_zone_csv(spark, f"{landing.rstrip('/')}/{i}")
+            if set(ZONE_COLUMNS) <= set(zones.columns) and zones.limit(1).count():
+                return zones
+            errors.append(f"{url}: no zone lookup")
+        except Exception as exc:  # the next address may work
+            errors.append(f"{url}: {type(exc).__name__}: {exc}")
+    raise FetchError("no zone lookup fetched: " + "; ".join(errors))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
 import sys
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from fareline import cli
+from fareline.plans import warehouse
 from fareline.sources import remote
-from rows import raw_frame
+from rows import raw_frame, zone_frame
 
 
 def _serve(spark, tmp_path):
@@ -68,4 +71,34 @@ def test_missing_month_fails_naming_the_batch(spark, tmp_path):
     landing = f"file://{tmp_path}/landing"
     with pytest.raises(Exception, match="2031-07"):
         remote.scan_remote_months(batches, landing, template).collect()
-    assert remote.scan_remote_months(batches, landing, template, on_missing="skip").count() == 0
+    both = batches.selectExpr("year", "month", "format_string('file:///none-%d', month) AS url").unionByName(
+        spark.createDataFrame([(2020, 1, _serve(spark, tmp_path)["m-2020-01"])], batches.schema.add("url", "string")))
+    rows = remote.scan_remote_months(both, landing, on_missing="report")
+    failed = rows.where(F.col("fetch_error").isNotNull()).collect()
+    assert [(r.source_year, r.source_month, r.VendorID) for r in failed] == [(2031, 7, None)]
+    assert rows.where(F.col("fetch_error").isNull()).count() == 15
+
+
+def test_file_that_is_no_parquet_is_a_failed_download(spark, tmp_path):
+    (tmp_path / "page.parquet").write_text("made-up error page of a web server")
+    batches = spark.createDataFrame([(2020, 1, f"file://{tmp_path}/page.parquet")], "year int, month int, url string")
+    outcome = remote.fetch_to_landing(batches, f"file://{tmp_path}/landing").first()
+    assert outcome.path is None and outcome.attempts == 3 and outcome.error
+
+
+def test_load_from_addresses_to_the_analysis_table(spark, tmp_path):
+    for name, file in _serve(spark, tmp_path).items():
+        shutil.copy(file.removeprefix("file://"), tmp_path / f"{name}.parquet")
+    zone_frame(spark).toPandas().to_csv(tmp_path / "own-zones.csv", index=False)
+    args = ["load", "--url", f"file://{tmp_path}/m-{{year}}-{{month}}.parquet",
+            "--zones-url", f"file://{tmp_path}/unreachable.csv", f"file://{tmp_path}/own-zones.csv",
+            "--lake", f"{tmp_path}/lake", "--output", f"{tmp_path}/analysis"]
+    cli.main([*args, "--years", "2020", "--months", "01"])
+    (tmp_path / "own-zones.csv").unlink()  # the lake has its own copy by now
+    cli.main([*args, "--years", "2019", "--months", "12"])
+    table = warehouse.read_analysis_table(spark, f"{tmp_path}/analysis")
+    # the older file's whole passenger counts can't hold the one NaN that passes in the current layout
+    assert {r.source_year: r["count"] for r in table.groupBy("source_year").count().collect()} == {2020: 8, 2019: 7}
+    assert table.where(F.col("pickup_location") == "Zone 1").count() == 4
+    with pytest.raises(remote.FetchError, match="2020-02"):
+        cli.main([*args, "--years", "2020", "--months", "02"])
