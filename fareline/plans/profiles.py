@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.times import seconds_between
@@ -53,16 +53,36 @@ def zone_demand_clusters(valid: DataFrame, k: int = 6, min_trips: int = 1,
         .alias("peak_hour_of_week"))
 
 
+# The least spread that a zone's trips are taken to have, so that a small difference in a
+# zone of near-equal trips is no anomaly: miles, seconds and dollars.
+MIN_SPREAD = {"_dist": 0.5, "duration_s": 60.0, "_total": 1.0}
+
+
+def _route_surprise(raw: DataFrame) -> DataFrame:
+    """Per pair of zones: how many times halved its trips are against what the zones' own
+    numbers of trips suggest (0 when there are as many or more).
+
+    Counted per pair first, so the windows run over pairs, not trips.
+    """
+    pairs = (raw.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+             .groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("c")))
+    trips = F.sum("c")
+    expected = (trips.over(Window.partitionBy("PULocationID")) / trips.over(Window.partitionBy())
+                * trips.over(Window.partitionBy("DOLocationID")))
+    return pairs.select("PULocationID", "DOLocationID",
+                        F.greatest(F.log2((expected + 1) / (F.col("c") + 1)), F.lit(0.0)).alias("route_z"))
+
+
 def trip_anomaly_scores(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score every raw trip for how unusual its distance, duration and amounts are.
+    """Score every raw trip for how unusual its distance, duration, amounts and zones are.
 
     Distance, duration and total are compared with robust statistics (approximate
     median and interquartile range) of trips from the same pickup zone; each gives a
-    robust z-score and the score is the largest of them, raised to ``threshold`` when a
-    hard fault is present: missing or reversed times, a non-positive or NaN distance, a
-    negative total, a total that disagrees with its parts, or no pickup zone.
-    Zone statistics come from one grouped aggregate of mergeable quantile sketches and
-    are joined back after a size check.
+    robust z-score. ``route_z`` tells how rare the pair of zones is: at 6, it has 1/64 of the
+    trips that the two zones suggest. The score is the largest of them, raised to
+    ``threshold`` when a hard fault is present: missing or reversed times, a non-positive
+    or NaN distance, a negative total, a total that disagrees with its parts, or no pickup
+    zone. The statistics come from grouped aggregates and are joined back after a size check.
     """
     dur = seconds_between(F.col(PICKUP), F.col(DROPOFF)).cast("double")
     parts = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in (
@@ -78,14 +98,15 @@ def trip_anomaly_scores(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
         F.percentile_approx("_dist", q, 1000).alias("qd"),
         F.percentile_approx("duration_s", q, 1000).alias("qt"),
         F.percentile_approx("_total", q, 1000).alias("qa"))
-    stats = bounded_broadcast(stats)
 
     def z(value: str, qs: str):
         spread = (F.col(qs)[2] - F.col(qs)[0]) / 1.349
-        return F.coalesce(F.abs(F.col(value) - F.col(qs)[1]) / F.greatest(spread, F.lit(1e-6)),
-                          F.lit(0.0))
+        return F.coalesce(F.abs(F.col(value) - F.col(qs)[1])
+                          / F.greatest(spread, F.lit(MIN_SPREAD[value])), F.lit(0.0))
 
-    scored = rows.join(stats, "PULocationID", "left").withColumns({
+    scored = (rows.join(bounded_broadcast(stats), "PULocationID", "left")
+              .join(bounded_broadcast(_route_surprise(raw)), ["PULocationID", "DOLocationID"], "left")).withColumns({
+        "route_z": F.coalesce("route_z", F.lit(0.0)),
         "distance_z": z("_dist", "qd"), "duration_z": z("duration_s", "qt"),
         "amount_z": z("_total", "qa")})
     fault = (F.col(PICKUP).isNull() | F.col(DROPOFF).isNull()
@@ -94,10 +115,10 @@ def trip_anomaly_scores(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
              | F.coalesce(F.col("total_amount") < 0, F.lit(False))
              | F.coalesce(F.abs(F.col("total_amount") - parts) > 0.01, F.lit(False))
              | F.col("PULocationID").isNull())
-    score = F.greatest("distance_z", "duration_z", "amount_z")
+    score = F.greatest("distance_z", "duration_z", "amount_z", "route_z")
     score = F.when(fault, F.greatest(score, F.lit(threshold))).otherwise(score)
     return scored.select(
         "VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance",
         "total_amount", "source_year", "source_month", "duration_s", "distance_z", "duration_z",
-        "amount_z", fault.alias("hard_fault"), score.alias("anomaly_score"),
+        "amount_z", "route_z", fault.alias("hard_fault"), score.alias("anomaly_score"),
         (score >= threshold).alias("is_anomaly"))

@@ -60,3 +60,13 @@ def test_anomaly_scores_flag_faults_and_outliers(spark):
     assert scored.where(F.col("hard_fault")).count() == 5
     # ordinary trips stay below the threshold
     assert scored.where(~F.col("is_anomaly") & (F.col("PULocationID") == 10)).count() >= 190
+
+
+def test_rare_pairs_of_busy_zones_are_unusual(spark):
+    # made-up trips: zones 1 and 2 keep to themselves, but for one trip from 1 to 2
+    base = dt.datetime(2020, 1, 6, 9)
+    rows = [_trip(zone, base, do=zone) for zone in (1, 2) for _ in range(400)] + [_trip(1, base, do=2)]
+    # 20 seconds more than all others is no anomaly
+    rows.append(_trip(1, base, minutes=12 + 1 / 3, do=1))
+    flagged = trip_anomaly_scores(spark.createDataFrame(rows, RAW_TRIP_SCHEMA)).where("is_anomaly").collect()
+    assert [(r.PULocationID, r.DOLocationID) for r in flagged] == [(1, 2)]
