@@ -72,12 +72,17 @@ def with_text_columns(docs: DataFrame, text: str, fields: Sequence[T.StructField
     return source.mapInArrow(run, schema)
 
 
-def stored(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
+#: Parquet's writer holds at least 100 rows in memory unless told to look at their size sooner.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
+
+def stored(spark: SparkSession, table: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
     """Write a table to the session's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, instead of repeating
-    what made them.
+    what made them. Say so if rows take megabytes: they are then written and read a few at
+    a time.
     """
     path = fresh_dir(spark, purpose)
-    table.write.parquet(path)
+    table.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(table.schema).parquet(path)

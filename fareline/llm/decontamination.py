@@ -152,7 +152,7 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
     Null and empty texts and items have no words; items of one id count as one, and a null
     id as an empty one; repeated documents each have their row.
     """
-    index = stored(spark, positional_index(docs, text, key), "postings")
+    index = stored(spark, positional_index(docs, text, key), "postings", large_rows=True)
     schema = T.StructType([T.StructField("segment", T.LongType()), T.StructField("at", T.IntegerType()),
                            T.StructField("doc_id", index.schema["keys"].dataType.elementType), T.StructField("n_words", T.LongType()),
                            T.StructField("hits", T.ArrayType(T.IntegerType())), T.StructField("items", T.ArrayType(T.StringType())),
