@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,7 @@ ADDED_KINDS = (
 )
 
 CONTEXT_CHARS, CONTEXT_SCORE, LEAST_SCORE = 40, 0.4, 0.5
+BLOCK = 128
 
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)"
 
@@ -90,8 +92,17 @@ def _parts(kind: Kind, text: Column) -> Column:
                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(kind: Kind, text: Column) -> Column:
-    """Confirmed spans with their positions in code points, by adding up the parts' lengths."""
+    """Confirmed spans with their positions in code points, by adding up the parts' lengths.
+
+    ``aggregate`` copies its state at each step, so no state holds the spans of more than
+    ``BLOCK`` parts: a text with very many spans takes time in proportion to their number.
+    """
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,score:double>>)")
 
     def step(state: Column, part: Column) -> Column:
@@ -102,7 +113,20 @@ def _spans(kind: Kind, text: Column) -> Column:
         more = F.when(_counts(kind, part["before"], part["found"]), F.array_append(state["spans"], span))
         return F.struct(F.coalesce(end, start).alias("at"), more.otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(_parts(kind, text), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def total(lengths: Column) -> Column:
+        return F.aggregate(lengths, F.lit(0), lambda sum_, n: sum_ + n)
+
+    def block(parts: Column, number: Column) -> Column:
+        return F.slice(parts, number * BLOCK + 1, F.lit(BLOCK))
+
+    def in_blocks(parts: Column) -> Column:
+        lengths = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")), lambda i: total(F.transform(
+            block(parts, i), lambda p: F.length(p["before"]) + F.coalesce(F.length(p["found"]), F.lit(0)))))
+        return _once(lengths, lambda sizes: F.flatten(F.transform(sizes, lambda _, i: F.aggregate(
+            block(parts, i), F.struct(total(F.slice(sizes, F.lit(1), i)).alias("at"), none.alias("spans")),
+            step, lambda s: s["spans"]))))
+
+    spans = _once(_parts(kind, text), in_blocks)
     return F.when(F.contains(text, F.lit(kind.needs)), spans).otherwise(none) if kind.needs else spans
 
 
