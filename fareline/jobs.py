@@ -446,15 +446,13 @@ def incremental_trip_load(spark, data_dir):
         [ANALYSIS_SCHEMA[c] for c in PROCESSED_COLUMNS + SOURCE_COLUMNS]))
 
 
-def stream_zone_hour_counts(spark, data_dir, max_files_per_trigger=4):
+def stream_zone_hour_counts(spark, data_dir):
     """Stream pickup counts per zone and clock hour, late rows included; return them."""
     from fareline.streaming import trips as streams
     lake_path = _landed_lake(spark, data_dir)
-    table, ckpt = fresh_dir(spark, "zone-hours"), fresh_dir(spark, "checkpoint")
-    streams.zone_hour_counts(streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
-                             table, ckpt)
-    return streams.read_zone_hour_counts(spark, table).select(
-        "window_start", "PULocationID", "trips")
+    table = fresh_dir(spark, "zone-hours")
+    streams.zone_hour_counts(spark, lake_path, table, fresh_dir(spark, "checkpoint"))
+    return streams.read_zone_hour_counts(spark, table)
 
 
 def stream_watermark_hour_counts(spark, data_dir):
@@ -475,14 +473,13 @@ def stream_dedupe_trips(spark, data_dir):
     return month_table.read(spark, table, RAW_TRIP_SCHEMA)
 
 
-def stream_validate_and_quarantine(spark, data_dir, max_files_per_trigger=4):
+def stream_validate_and_quarantine(spark, data_dir):
     """Stream raw rows through validation; return the quarantined rows with reasons."""
     from fareline.streaming import trips as streams
     lake_path = _landed_lake(spark, data_dir)
-    table, ckpt = fresh_dir(spark, "routed"), fresh_dir(spark, "checkpoint")
-    streams.validate_and_route(streams.read_trip_stream(spark, lake_path, max_files_per_trigger),
-                               table, ckpt)
-    return streams.read_routed(spark, table, streams.ROUTE_QUARANTINE)
+    onward, quarantine = fresh_dir(spark, "onward"), fresh_dir(spark, "quarantine")
+    streams.validate_and_route(spark, lake_path, onward, quarantine, fresh_dir(spark, "checkpoint"))
+    return month_table.read(spark, quarantine, streams.REJECTED_SCHEMA)
 
 
 # ------------------------------------------------------------------ sketches, sample, graph

@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling on rows shipped to every executor; a lookup above it is joined by shuffle.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+from fareline.session import fresh_dir
 
+#: Text size of a table that may be sent to every executor; a larger one is joined by shuffle.
+MAX_BROADCAST_BYTES = 64 << 20
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                      materialize: bool = True) -> DataFrame:
-    """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    At most ``max_rows + 1`` rows are fetched to make the decision, so the check itself
-    is bounded. With ``materialize`` (for aggregates, which are costly to recompute) a
-    small side is rebuilt from the fetched rows; without it (for a lookup file, which is
-    cheap to re-read) the original plan is kept and only hinted. A larger side is returned
-    unchanged and Spark plans a shuffle join for it.
+def bounded_broadcast(small: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, store: bool = True) -> DataFrame:
+    """Return ``small`` marked for broadcast when its rows take at most ``max_bytes`` as text.
+
+    Spark adds up the size, and no row comes to the driver for it. With ``store`` (for
+    aggregates, which are costly to repeat) the table is first written to the session's
+    shared folder and read from there; without it (for a lookup file) it is read again.
+    A larger table comes back without the mark, and Spark plans a shuffle join for it.
     """
-    if not materialize:
-        if small.limit(max_rows + 1).count() > max_rows:
-            return small
-        return F.broadcast(small)
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return small
-    local = small.sparkSession.createDataFrame(rows, small.schema)
-    return F.broadcast(local)
+    if store:
+        path = fresh_dir(small.sparkSession, "join-side")
+        small.write.parquet(path)
+        small = small.sparkSession.read.schema(small.schema).parquet(path)
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(small) if size <= max_bytes else small

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.keys import integer_or_null
-from fareline.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
+from fareline.operators.broadcast import MAX_BROADCAST_BYTES, bounded_broadcast
 
 ZONE_KEY = "LocationID"
 ZONE_NAME = "Zone"
@@ -18,16 +18,16 @@ def load_zones(zones: DataFrame) -> DataFrame:
 
 
 def zone_dimension(zones: DataFrame, columns: list[str],
-                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Lookup rows keyed by their integer id (column ``_zone_id``), and whether they are
-    small enough to broadcast (checked once, by counting at most ``max_rows + 1`` rows).
+    small enough to broadcast (checked once, by their size).
 
     Rows whose id is not an integer can never match and are dropped. Duplicate ids are
     kept, so a join multiplies rows exactly as a plain left join would.
     """
     dim = (zones.select(integer_or_null(F.col(ZONE_KEY)).alias("_zone_id"), *columns)
            .where(F.col("_zone_id").isNotNull()))
-    checked = bounded_broadcast(dim, max_rows, materialize=False)
+    checked = bounded_broadcast(dim, max_bytes, store=False)
     return dim, checked is not dim
 
 

@@ -4,11 +4,10 @@ The raw lake (see ``fareline.plans.lake``) is a Parquet folder partitioned by so
 month; a new monthly file is a new input file for these streams. Every job keeps a
 checkpoint, so a stopped job resumes where it left off.
 
-Loads that must hold each month exactly once (the analysis rows, the distinct rows and the
-hourly counts) use the stream to learn which months changed, and replace those months whole
-(see ``fareline.plans.month_table``). Their result doesn't depend on how a month is
-split into files, in which order files arrive, or how often a month is landed or a batch
-repeated, and they keep no state but their own tables. The other jobs append what arrives.
+The stream tells which source months changed, and each job replaces those months whole
+(see ``fareline.plans.month_table``). The result doesn't depend on how a month is split
+into files, in which order files arrive, or how often a month is landed or a batch
+repeated, and the jobs keep no state but their own tables.
 """
 
 from __future__ import annotations
@@ -28,31 +27,24 @@ from fareline.plans.process import process_trips
 from fareline.plans.quality import distinct_raw_trips
 from fareline.schema import PICKUP, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, SOURCE_COLUMNS, TRIP_COLUMNS
 
-ROUTE_ONWARD = "onward"
-ROUTE_QUARANTINE = "quarantine"
-
 _SOURCE_FIELDS = [T.StructField(c, T.IntegerType()) for c in SOURCE_COLUMNS]
 MONTH_HOUR_SCHEMA = T.StructType([
     *_SOURCE_FIELDS, T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("trips", T.LongType()), T.StructField("last_pickup", T.TimestampNTZType())])
-CLOCK_FAULT_SCHEMA = T.StructType([
+ZONE_HOUR_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("PULocationID", T.LongType()),
+    T.StructField("trips", T.LongType())])
+ONWARD_SCHEMA = T.StructType([RAW_TRIP_SCHEMA[c] for c in TRIP_COLUMNS])
+#: Trips set aside, with the reason.
+REJECTED_SCHEMA = T.StructType([
     *[RAW_TRIP_SCHEMA[c] for c in TRIP_COLUMNS], *_SOURCE_FIELDS, T.StructField("reason", T.StringType())])
 
 
-def read_trip_stream(spark: SparkSession, lake_path: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip rows of the lake as a stream, with the declared raw schema."""
-    reader = spark.readStream.schema(RAW_TRIP_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(lake_path).select(*RAW_TRIP_COLUMNS)
-
-
-def _run(writer, available_now: bool = True, path: str | None = None):
+def _run(writer, available_now: bool = True):
     """Start a query; with ``available_now`` process all input present, then stop."""
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -100,41 +92,28 @@ def incremental_trip_load(spark: SparkSession, lake_path: str, zones: DataFrame,
     return follow_months(spark, lake_path, checkpoint, load, available_now)
 
 
-def zone_hour_counts(stream: DataFrame, table_path: str, checkpoint: str,
+def zone_hour_counts(spark: SparkSession, lake_path: str, table_path: str, checkpoint: str,
                      available_now: bool = True):
-    """Keep valid pickups per (wall-clock hour, zone id) up to date as files arrive.
+    """Keep valid pickups per (wall-clock hour, zone id) up to date as months arrive.
 
-    No watermark: a late row still updates its hour. Each micro-batch appends the groups
-    it changed, tagged with the batch id; counts only grow, so the current count of a
-    group is the largest one appended (see :func:`read_zone_hour_counts`), and a batch
-    replayed after a failure changes nothing.
+    The month table has a row for each source month, hour and zone. No row is too late: it
+    counts in its hour, which :func:`read_zone_hour_counts` adds up over the months.
     """
-    counts = (valid_trips(stream).where(F.col(PICKUP).isNotNull())
-              .groupBy(hour_start(F.col(PICKUP)).alias("window_start"), "PULocationID")
-              .agg(F.count(F.lit(1)).alias("trips")))
+    month_table.create(spark, table_path)
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table_path)
+    def count(rows: DataFrame, months: DataFrame) -> None:
+        counts = (valid_trips(rows).where(F.col(PICKUP).isNotNull())
+                  .groupBy(*SOURCE_COLUMNS, hour_start(F.col(PICKUP)).alias("window_start"), "PULocationID")
+                  .agg(F.count(F.lit(1)).alias("trips")))
+        month_table.replace_months(counts, months, table_path)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(append_batch)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return follow_months(spark, lake_path, checkpoint, count, available_now)
 
 
 def read_zone_hour_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current pickup counts per (window_start, PULocationID) from the appended updates."""
-    return (spark.read.parquet(table_path).groupBy("window_start", "PULocationID")
-            .agg(F.max("trips").alias("trips")))
-
-
-def compact_zone_hour_counts(spark: SparkSession, table_path: str, compacted_path: str) -> None:
-    """Write the current counts (one row per group) to a new folder.
-
-    The update table of :func:`zone_hour_counts` grows by one set of changed groups per
-    micro-batch; a compacted copy lets dashboards read one row per group. The update
-    table is left as it is, so a running stream keeps appending to it.
-    """
-    read_zone_hour_counts(spark, table_path).write.mode("errorifexists").parquet(compacted_path)
+    """Current pickup counts per (window_start, PULocationID)."""
+    return (month_table.read(spark, table_path, ZONE_HOUR_SCHEMA).groupBy("window_start", "PULocationID")
+            .agg(F.sum("trips").alias("trips")))
 
 
 def _clock_fault() -> Column:
@@ -161,7 +140,7 @@ def month_hour_counts(spark: SparkSession, lake_path: str, table_path: str, faul
     def count(rows: DataFrame, months: DataFrame) -> None:
         checked = valid_trips(rows).withColumn("reason", _clock_fault())
         month_table.replace_months(
-            checked.where(F.col("reason").isNotNull()).select(*CLOCK_FAULT_SCHEMA.names), months, faults_path)
+            checked.where(F.col("reason").isNotNull()).select(*REJECTED_SCHEMA.names), months, faults_path)
         hours = (checked.where(F.col("reason").isNull())
                  .groupBy(*SOURCE_COLUMNS, hour_start(F.col(PICKUP)).alias("window_start"))
                  .agg(F.count(F.lit(1)).alias("trips"), F.max(PICKUP).alias("last_pickup")))
@@ -214,28 +193,21 @@ def dedupe_trips(spark: SparkSession, lake_path: str, table_path: str, checkpoin
     return follow_months(spark, lake_path, checkpoint, keep_distinct, available_now)
 
 
-def validate_and_route(stream: DataFrame, table_path: str, checkpoint: str,
-                       available_now: bool = True):
-    """Tag every arriving row with the first cleaning rule it fails and route it.
+def validate_and_route(spark: SparkSession, lake_path: str, onward_path: str, quarantine_path: str,
+                       checkpoint: str, available_now: bool = True):
+    """Send arriving rows that pass every cleaning rule onward and the others to quarantine.
 
-    One exactly-once file sink partitioned by ``route``: ``quarantine`` rows carry their
-    reason, ``onward`` rows pass every rule. See :func:`read_routed`.
+    Both are month tables. Quarantined rows carry the first rule that they fail as ``reason``.
     """
-    reason = rejection_reason()
-    routed = stream.select(*TRIP_COLUMNS, *SOURCE_COLUMNS, reason.alias("reason"),
-                           F.when(reason.isNull(), F.lit(ROUTE_ONWARD))
-                           .otherwise(F.lit(ROUTE_QUARANTINE)).alias("route"))
-    writer = (routed.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("route"))
-    return _run(writer, available_now, table_path)
-
-
-def read_routed(spark: SparkSession, table_path: str, route: str) -> DataFrame:
-    """Rows of one route; quarantine rows keep source month and reason."""
-    rows = spark.read.parquet(table_path).where(F.col("route") == route)
-    if route == ROUTE_QUARANTINE:
-        return rows.select(*TRIP_COLUMNS, *SOURCE_COLUMNS, "reason")
-    return rows.select(*TRIP_COLUMNS)
+    month_table.create(spark, onward_path)
+    month_table.create(spark, quarantine_path)
+
+    def route(rows: DataFrame, months: DataFrame) -> None:
+        checked = rows.select(*TRIP_COLUMNS, *SOURCE_COLUMNS, rejection_reason().alias("reason"))
+        month_table.replace_months(checked.where(F.col("reason").isNotNull()), months, quarantine_path)
+        month_table.replace_months(checked.where(F.col("reason").isNull()).drop("reason"), months, onward_path)
+
+    return follow_months(spark, lake_path, checkpoint, route, available_now)
 
 
 # What the streams hold once all input has arrived, stated in SQL (DuckDB dialect).

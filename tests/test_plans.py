@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from fareline import jobs
+from fareline.operators.broadcast import bounded_broadcast
 from fareline.plans import steps
 
 REPORTS = [
@@ -43,3 +44,13 @@ def test_single_steps_prune_columns_and_push_filters(spark, sf0001):
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "IsNotNull(passenger_count)" in scan
     assert "fare_amount" not in scan and "VendorID" not in scan
+
+
+def test_only_a_small_table_is_marked_for_broadcast(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "id int, name string")
+    for store in (True, False):
+        for limit, marked in ((10_000, True), (10, False)):
+            side = bounded_broadcast(rows, limit, store)
+            assert ("strategy=broadcast" in side._jdf.queryExecution().analyzed().toString()) == marked
+            assert sorted(map(str, side.collect())) == sorted(map(str, rows.collect()))
+    assert bounded_broadcast(rows.limit(0)).count() == 0

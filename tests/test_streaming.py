@@ -23,14 +23,8 @@ def _split_months(raw):
     return first, second
 
 
-def _grow_and_run(spark, raw, tmp_path, run):
-    """Land 2020, run the stream, land 2021, run again; ``run`` takes the lake's stream."""
-    _grow_and_follow(spark, raw, tmp_path,
-                     lambda lake_path: run(streams.read_trip_stream(spark, lake_path, max_files_per_trigger=3)))
-
-
 def _grow_and_follow(spark, raw, tmp_path, run, parts=1):
-    """As above, for a ``run`` that takes the lake's path; each month lands in ``parts`` files."""
+    """Land 2020, run the stream, land 2021, run again; each month lands in ``parts`` files."""
     lake_path = str(tmp_path / "lake")
     for year in _split_months(raw):
         lake.land_all_months(year.repartition(parts), lake_path)
@@ -69,25 +63,29 @@ def test_stream_dedupe_across_restarts(spark, sf0001, tmp_path):
 
 def test_stream_routes_every_row_once(spark, sf0001, tmp_path):
     raw = tables.conform_trips(tables.read_table(spark, sf0001, tables.TRIPS))
-    table, ckpt = str(tmp_path / "routed"), str(tmp_path / "ckpt")
-    _grow_and_run(spark, raw, tmp_path, lambda s: streams.validate_and_route(s, table, ckpt))
-    assert _same(streams.read_routed(spark, table, streams.ROUTE_QUARANTINE),
-                 quarantine_trips(raw))
-    assert _same(streams.read_routed(spark, table, streams.ROUTE_ONWARD), clean_trips(raw))
+    onward, quarantine, ckpt = (str(tmp_path / name) for name in ("onward", "quarantine", "ckpt"))
+
+    def run(lake_path):
+        streams.validate_and_route(spark, lake_path, onward, quarantine, ckpt)
+
+    _grow_and_follow(spark, raw, tmp_path, run)
+    _grow_and_follow(spark, raw.where("source_month < 3"), tmp_path, run)  # landed again, unchanged
+    assert _same(month_table.read(spark, quarantine, streams.REJECTED_SCHEMA), quarantine_trips(raw))
+    assert _same(month_table.read(spark, onward, streams.ONWARD_SCHEMA), clean_trips(raw))
 
 
 def test_stream_zone_hour_counts_keep_late_rows(spark, sf0001, tmp_path):
     raw = tables.conform_trips(tables.read_table(spark, sf0001, tables.TRIPS))
     table, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
-    _grow_and_run(spark, raw, tmp_path, lambda s: streams.zone_hour_counts(s, table, ckpt))
-    got = streams.read_zone_hour_counts(spark, table)
+
+    def run(lake_path):
+        streams.zone_hour_counts(spark, lake_path, table, ckpt)
+
+    _grow_and_follow(spark, raw, tmp_path, run, parts=2)
+    _grow_and_follow(spark, raw.where("source_month < 3"), tmp_path, run)  # landed again, unchanged
     expected = dashboards.zone_hourly_demand(valid_trips(raw)).select(
         F.col("hour_start").alias("window_start"), "PULocationID", "trips")
-    assert _same(got.select("window_start", "PULocationID", "trips"), expected)
-    compacted = str(tmp_path / "compacted")
-    streams.compact_zone_hour_counts(spark, table, compacted)
-    assert _same(spark.read.parquet(compacted).select("window_start", "PULocationID", "trips"),
-                 expected)
+    assert _same(streams.read_zone_hour_counts(spark, table), expected)
 
 
 def test_closed_hours_do_not_depend_on_files(spark, sf0001, tmp_path):
@@ -100,7 +98,7 @@ def test_closed_hours_do_not_depend_on_files(spark, sf0001, tmp_path):
                          lambda path: streams.month_hour_counts(spark, path, table, faults, ckpt), parts)
         got.append(streams.read_closed_hours(spark, table))
     assert _same(*got)
-    strays = month_table.read(spark, faults, streams.CLOCK_FAULT_SCHEMA).count()
+    strays = month_table.read(spark, faults, streams.REJECTED_SCHEMA).count()
     counted = got[0].agg(F.sum("trips"), F.sum("late_trips")).first()
     in_table = month_table.read(spark, table, streams.MONTH_HOUR_SCHEMA).agg(F.sum("trips")).first()[0]
     assert in_table + strays == valid_trips(raw).count()  # every valid row is counted somewhere
@@ -118,5 +116,5 @@ def test_hours_close_and_stray_clocks_are_kept_aside(spark, tmp_path):
     streams.month_hour_counts(spark, lake_path, table, faults, ckpt)
     hours = {(str(r.window_start), r.trips, r.late_trips) for r in streams.read_closed_hours(spark, table).collect()}
     assert hours == {("2020-01-10 10:00:00", 1, 0), ("2020-01-31 19:00:00", 0, 1), ("2020-01-31 22:00:00", 2, 0)}
-    aside = month_table.read(spark, faults, streams.CLOCK_FAULT_SCHEMA).collect()
+    aside = month_table.read(spark, faults, streams.REJECTED_SCHEMA).collect()
     assert {r.reason for r in aside} == {"pickup_missing", "pickup_after_month"} and len(aside) == 2
