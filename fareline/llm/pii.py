@@ -18,7 +18,8 @@ class Kind:
     ``pattern`` proposes leftmost spans that don't overlap. It may only be tried at the start
     of a run of its own characters or right behind the last span, which finds the same spans
     and keeps the time in proportion to the text. ``check`` names the test that confirms a
-    span; ``needs`` is a character that each span has. ``score`` is what a confirmed span
+    span; for account numbers, it looks for them in each proposed run of words. ``needs`` is
+    a character that each span has. ``score`` is what a confirmed span
     starts from, and words of ``context`` shortly before it add to that.
     """
 
@@ -40,10 +41,20 @@ BASE_KINDS = (
 
 #: Kinds that count only with enough score: an account number by its check digits, a date by its context.
 ADDED_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "mod97", "", 0.6, "iban|account|bank|konto"),
+    Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11})[A-Z0-9]++(?![a-z])(?:\x20[A-Z0-9]++(?![a-z]))*+", "mod97", "", 0.6,
+         "iban|account|bank|konto"),
     Kind("birth_date", r"(?<![0-9])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9])", "any", "-", 0.2, "born|birth|dob"),
 )
 
+#: At each word of a run that may begin an account number: the longest one that ends with a word.
+_ACCOUNT = r"(?<![A-Z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Z0-9])))[A-Z]"
+#: How long account numbers are in each country; they decide where check digits fit several lengths.
+_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 "
+    "GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19 MR27 MT31 "
+    "MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+)
+
 CONTEXT_CHARS, CONTEXT_SCORE, LEAST_SCORE = 40, 0.4, 0.5
 BLOCK = 128
 
@@ -86,17 +97,47 @@ def _counts(kind: Kind, before: Column, found: Column) -> Column:
     return sure if kind in BASE_KINDS else sure & (_score(kind, before) >= LEAST_SCORE)
 
 
-def _parts(kind: Kind, text: Column) -> Column:
-    """The text as pairs of a proposed span and what stands before it; the last has no span."""
-    return F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"),
-                        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
-
-
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
 
 
+def _split(text: Column, pattern: Column) -> Column:
+    return F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
+
+
+def _account(longest: Column) -> Column:
+    """The account number that ``longest`` begins with, up to the end of a word; null if there is none."""
+    def rated(account: Column) -> Column:
+        size = F.length(F.replace(account, F.lit(" "), F.lit("")))
+        usual = F.contains(F.lit(_LENGTHS), F.concat(F.substring(account, 1, 2), size.cast("string")))
+        return F.struct(usual.alias("usual"), size.alias("size"), account.alias("account"))
+
+    def best(words: Column) -> Column:
+        starts = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: rated(F.array_join(F.slice(words, F.lit(1), n), " ")))
+        return F.array_max(F.filter(starts, lambda s: (s["size"] >= 15) & (_mod97(s["account"]) == 1)))["account"]
+
+    return _once(F.split(longest, " "), best)
+
+
+def _accounts(run: Column) -> Column:
+    """A run of words in capitals and digits, split at the account numbers in it."""
+    known = F.array_distinct(F.array_compact(F.transform(F.regexp_extract_all(run, F.lit(_ACCOUNT), F.lit(1)), _account)))
+    longest_first = F.transform(F.reverse(F.array_sort(F.transform(known, lambda a: F.struct(F.length(a).alias("n"), a.alias("a"))))), lambda s: s["a"])
+    return _once(F.array_join(longest_first, "|"), lambda any_: F.when(any_ == "", _split(run, F.lit("$.")))
+                 .otherwise(_split(run, F.concat(F.lit("(?<![A-Z0-9])(?:"), any_, F.lit(")(?![A-Z0-9])")))))
+
+
+def _parts(kind: Kind, text: Column) -> Column:
+    """The text as pairs of a proposed span and what stands before it; some, and the last, have no span."""
+    parts = _split(text, F.lit(kind.pattern))
+    if kind.check != "mod97":
+        return parts
+    return F.flatten(F.transform(parts, lambda p: F.concat(
+        F.array(F.struct(p["before"].alias("before"), F.lit(None).cast("string").alias("found"))),
+        F.when(p["found"].isNotNull(), _accounts(p["found"])).otherwise(F.expr("cast(array() as array<struct<before:string,found:string>>)")))))
+
+
 def _spans(kind: Kind, text: Column) -> Column:
     """Confirmed spans with their positions in code points, by adding up the parts' lengths.
 
