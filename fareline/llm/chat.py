@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.llm.columns import with_text_columns
+from fareline.llm.columns import stored, with_text_columns
 
 ROLES = ("system", "user", "assistant")
 #: Each role has a state for the first line of a turn and one for the lines after it.
@@ -40,18 +43,31 @@ def _lines(text: str) -> tuple[list[str], list[bool]]:
     return lines, blank
 
 
+def _opening(line: str, more: bool) -> tuple[str, int]:
+    """What may be a speaker marker at the start of a turn, and where it ends.
+
+    A name alone on its line, without any sign, is only one if the turn has ``more`` lines.
+    """
+    marker = _MARKER.match(line)
+    if not marker or not more and marker[1].strip() == line.strip():
+        return "", 0
+    return marker[0].strip().lower(), marker.end()
+
+
 @dataclass
 class RoleModel:
     """A hidden Markov model: log probabilities of first states, of steps, and of features.
 
-    ``markers`` are the speaker markers that were seen often enough, to be removed from the
-    turns; other beginnings that look like one are text.
+    ``markers`` are the speaker markers to be removed from the turns: those that open most
+    turns of a role in the transcripts that have them. Other beginnings that look like one
+    are text.
     """
 
     first: np.ndarray
     step: np.ndarray
     features: dict[str, np.ndarray]
     unseen: np.ndarray
+    markers: frozenset[str]
 
     def decode(self, lines: list[str], after_blank: list[bool]) -> list[int]:
         """The most likely states of all lines (Viterbi)."""
@@ -71,12 +87,12 @@ class RoleModel:
         """Role and text of each turn, without the speaker markers."""
         lines, blank = _lines(text)
         turns: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, self.decode(lines, blank) if lines else [], strict=True):
-            role, opens = STATES[state]
+        states = [STATES[s] for s in self.decode(lines, blank)] if lines else []
+        for i, (line, (role, opens)) in enumerate(zip(lines, states, strict=True)):
             if opens or not turns:
-                marker = _MARKER.match(line)
-                if marker and f"m:{marker[1].lower()}" in self.features:
-                    line = line[marker.end():]
+                marker, end = _opening(line, i + 1 < len(lines) and not states[i + 1][1])
+                if marker in self.markers:
+                    line = line[end:]
                 turns.append((role, []))
             turns[-1][1].append(line)
         return [(role, "\n".join(own).strip()) for role, own in turns]
@@ -87,8 +103,10 @@ def fit_roles(labelled: DataFrame, text: str = "text", roles: str = "roles", max
 
     ``roles`` is an array with, for each line that isn't blank, the role whose turn begins
     there, or an empty string where the turn goes on. All rows are counted, in partial sums;
-    only the counts of the ``max_features`` most frequent features come back. Rows without
-    a text, and lines of other roles, count nothing.
+    only the counts of the ``max_features`` most frequent features come back, and all speaker
+    markers. A marker opens more than half of a role's turns in the transcripts where it
+    opens any, however many transcripts there are; a single turn is no evidence. Rows
+    without a text, and lines of other roles, count nothing.
     """
     source = labelled.select(F.col(text).alias("text"), F.col(roles).alias("roles")).dropna()
 
@@ -97,7 +115,16 @@ def fit_roles(labelled: DataFrame, text: str = "text", roles: str = "roles", max
             counts: dict[tuple[str, int], int] = {}
             for given, known in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 before, role = "first", None
-                for line, blank, opens in zip(*_lines(given), known, strict=False):
+                lines, blanks = _lines(given)
+                openings = [(r, _opening(line, known[i + 1:i + 2] == [""] and i + 1 < len(lines))[0])
+                            for i, (line, r) in enumerate(zip(lines, known, strict=False)) if r in ROLES]
+                turns = Counter(r for r, _ in openings)
+                for (r, marker), n in Counter(openings).items():
+                    if marker:
+                        for opens, more in ((True, n), (False, turns[r])):
+                            key = f"t:{marker}", STATES.index((r, opens))
+                            counts[key] = counts.get(key, 0) + more
+                for line, blank, opens in zip(lines, blanks, known, strict=False):
                     role = opens or role
                     if role not in ROLES:
                         before = "first"
@@ -110,9 +137,13 @@ def fit_roles(labelled: DataFrame, text: str = "text", roles: str = "roles", max
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(states, pa.int32()),
                                               pa.array(counts.values(), pa.int64())], names=["name", "state", "n"])
 
-    counted = source.mapInArrow(run, "name string, state int, n long").groupBy("name").pivot("state", [*range(len(STATES))]).sum("n")
+    summed = source.mapInArrow(run, "name string, state int, n long").groupBy("name").pivot("state", [*range(len(STATES))]).sum("n")
     own = [F.coalesce(F.col(str(i)), F.lit(0)) for i in range(len(STATES))]
-    rows = counted.select("name", F.array(*own).alias("n")).orderBy(
+    counted = stored(labelled.sparkSession, summed.select("name", F.array(*own).alias("n")), "line-features")
+    # For markers, a role's first number has the turns that they open, its second one all turns beside them.
+    most = [F.col("n")[i] * 2 > F.col("n")[i + 1] + 1 for i in range(0, len(STATES), 2)]
+    markers = counted.where(F.col("name").startswith("t:") & reduce(or_, most)).select(F.substring("name", 3, 1 << 30)).collect()
+    rows = counted.where(~F.col("name").startswith("t:")).orderBy(
         F.expr("name = 'first' or name like 's:%'").desc(), F.aggregate("n", F.lit(0).cast("long"), lambda a, x: a + x).desc(), "name"
     ).limit(max_features).collect()
     table = {r["name"]: np.array(r["n"], dtype=float) for r in rows}
@@ -121,7 +152,8 @@ def fit_roles(labelled: DataFrame, text: str = "text", roles: str = "roles", max
     lines = sum((v for k, v in table.items() if k.startswith("b:")), none) + 10
     first = table.get("first", none) + 0.1
     return RoleModel(np.log(first / first.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
-                     {k: np.log((v + 0.1) / lines) for k, v in table.items() if k[:2] in ("m:", "l:", "b:")}, np.log(0.1 / lines))
+                     {k: np.log((v + 0.1) / lines) for k, v in table.items() if k[:2] in ("m:", "l:", "b:")}, np.log(0.1 / lines),
+                     frozenset(r[0] for r in markers))
 
 
 def format_transcripts(transcripts: DataFrame, model: RoleModel, text: str = "text",

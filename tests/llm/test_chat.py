@@ -31,6 +31,19 @@ def test_roles_and_texts_come_back(spark, model):
         assert row["rendered"] == "".join(f"<{r}>{t}</{r}>" for r, t in said)
 
 
+def test_only_speaker_markers_are_removed(spark):
+    rows = [transcript(0, [("user", f"What is item {i}?"), ("assistant", "A thing."), ("user", "And the next?"), ("assistant", "The same.")])
+            for i in range(30)]
+    unmarked = "User: Where?\nAssistant: Here.\n\n{}\nAssistant: Yes.\nUser: Good.\nAssistant: Bye.", ["user", "assistant", "user", "assistant", "user", "assistant"]
+    rows += [(unmarked[0].format(x), unmarked[1]) for x in ("Thanks", "Note: it moves.") for _ in range(3)]
+    rows += [("Zoe: Where?\nAssistant: Here.\nZoe: And now?\nAssistant: There.", ["user", "assistant"] * 2)]
+    model = chat.fit_roles(spark.createDataFrame(rows, "text string, roles array<string>"), max_features=18)
+    assert model.markers == {"user:", "assistant:", "zoe:"}
+    for said in ("Thanks", "Note: it moves."):
+        assert said in "\n".join(t for _, t in model.turns(unmarked[0].format(said))).split("\n")
+    assert not any("Zoe" in t for _, t in model.turns(rows[-1][0]))
+
+
 def test_unmarked_lines_get_a_role_and_blank_texts_none(spark, model):
     texts = [None, "", " \n\t", "just a line", "User: hi?\n\nhello.\nUser: bye?", "x" * 100_000]
     rows = chat.format_transcripts(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
