@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,15 +87,23 @@ def _confirmed(check: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
-    return F.when(near, kind.score + CONTEXT_SCORE).otherwise(F.lit(kind.score))
+def _score(kind: Kind, parts: Column, part: Column, number: Column) -> Column:
+    """The score of a part's span; null if it isn't confirmed or, for an added kind, has too little.
 
+    Context may stand before earlier spans. Parts have two characters or more on average, so
+    half as many parts as characters reach far enough back.
+    """
+    def end(text: Column) -> Column:
+        return F.right(text, F.lit(CONTEXT_CHARS))
+
+    def piece(i: Column) -> Column:
+        return _once(F.get(parts, i), lambda p: F.concat(end(p["before"]), F.coalesce(F.when(i < number, p["found"]), F.lit(""))))
 
-def _counts(kind: Kind, before: Column, found: Column) -> Column:
-    """Whether a proposed span is confirmed and, for an added kind, has enough score."""
-    sure = found.isNotNull() & _confirmed(kind.check, found)
-    return sure if kind in BASE_KINDS else sure & (_score(kind, before) >= LEAST_SCORE)
+    first = F.greatest(number - CONTEXT_CHARS // 2, F.lit(0))
+    near = F.lower(end(F.array_join(F.transform(F.sequence(first, number), piece), ""))).rlike(rf"\b(?:{kind.context})")
+    score = F.when(near, F.lit(kind.score + CONTEXT_SCORE)).otherwise(F.lit(kind.score)).cast("double")
+    sure = part["found"].isNotNull() & _confirmed(kind.check, part["found"])
+    return F.when(sure, score if kind in BASE_KINDS else _once(score, lambda s: F.when(s >= LEAST_SCORE, s)))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -128,7 +137,7 @@ def _accounts(run: Column) -> Column:
                  .otherwise(_split(run, F.concat(F.lit("(?<![A-Z0-9])(?:"), any_, F.lit(")(?![A-Z0-9])")))))
 
 
-def _parts(kind: Kind, text: Column) -> Column:
+def _proposed(kind: Kind, text: Column) -> Column:
     """The text as pairs of a proposed span and what stands before it; some, and the last, have no span."""
     parts = _split(text, F.lit(kind.pattern))
     if kind.check != "mod97":
@@ -138,6 +147,12 @@ def _parts(kind: Kind, text: Column) -> Column:
         F.when(p["found"].isNotNull(), _accounts(p["found"])).otherwise(F.expr("cast(array() as array<struct<before:string,found:string>>)")))))
 
 
+def _parts(kind: Kind, text: Column) -> Column:
+    """The proposed pairs, each with the ``score`` of its span, which is null if the span doesn't count."""
+    return _once(_proposed(kind, text), lambda parts: F.transform(parts, lambda p, i: F.struct(
+        p["before"].alias("before"), p["found"].alias("found"), _score(kind, parts, p, i).alias("score"))))
+
+
 def _spans(kind: Kind, text: Column) -> Column:
     """Confirmed spans with their positions in code points, by adding up the parts' lengths.
 
@@ -149,9 +164,8 @@ def _spans(kind: Kind, text: Column) -> Column:
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(part["found"])
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
-                        _score(kind, part["before"]).cast("double").alias("score"))
-        more = F.when(_counts(kind, part["before"], part["found"]), F.array_append(state["spans"], span))
+        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), part["score"].alias("score"))
+        more = F.when(part["score"].isNotNull(), F.array_append(state["spans"], span))
         return F.struct(F.coalesce(end, start).alias("at"), more.otherwise(state["spans"]).alias("spans"))
 
     def total(lengths: Column) -> Column:
@@ -184,7 +198,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     kinds = [*BASE_KINDS, *ADDED_KINDS]
     source = docs.withColumn("found", F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")))
-    return source.withColumn("found", F.concat(*(_spans(k, F.col("found")) for k in kinds)))
+    return source.withColumn("found", _once(F.col("found"), lambda t: F.concat(*(_spans(k, t) for k in kinds))))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -195,9 +209,9 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def masked(kind: Kind, column: Column) -> Column:
         tag = F.lit(f"[{kind.name.upper()}]")
         joined = F.array_join(F.transform(_parts(kind, column), lambda p: F.concat(p["before"], F.when(
-            _counts(kind, p["before"], p["found"]), tag).otherwise(F.coalesce(p["found"], F.lit(""))))), "")
+            p["score"].isNotNull(), tag).otherwise(F.coalesce(p["found"], F.lit(""))))), "")
         return F.when(F.contains(column, F.lit(kind.needs)), joined).otherwise(column) if kind.needs else joined
 
     for kind in [*BASE_KINDS, *ADDED_KINDS]:
-        docs = docs.withColumn(text, masked(kind, F.col(quoted(text))))
+        docs = docs.withColumn(text, _once(F.col(quoted(text)), partial(masked, kind)))
     return docs
