@@ -28,10 +28,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = find_benchmark_passages(spark, docs, _table(spark, sf_dir, "benchmark"))
+    """Documents without a passage of the benchmark.
+
+    They are told apart by their texts' digests, since equal texts have equal passages; ids may
+    repeat or be null.
+    """
+    digest = F.unhex(F.sha2("text", 256))
+    found = find_benchmark_passages(spark, docs.select(digest.alias("digest"), "text"), _table(spark, sf_dir, "benchmark"), key="digest")
     leaked = found.where("contaminated").select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    return docs.join(leaked, digest == F.col("leaked"), "left_anti")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

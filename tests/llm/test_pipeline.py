@@ -39,3 +39,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     ids = sum(len(x.ids) + 1 for x in Tokenizer.from_file(tokenizer_path()).encode_batch([*left[3].values()]))
     assert corpus_pipeline.run(spark, str(tmp_path)).agg({"length": "sum"}).first()[0] == ids
+
+
+def test_contaminated_documents_leave_their_namesakes(spark, tmp_path):
+    item = " ".join(f"item{i}" for i in range(12))
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"see {item}"), (None, "clean"), (1, f"{item} again"), (1, "clean too"), (2, None)]
+    left = corpus_pipeline.benchmark_decontamination(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {tuple(r) for r in left.collect()} == {rows[1], rows[3], rows[4]}
