@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from fareline.llm import packing, pii, quality, secret_scan, simhash, substring_dedup, token_counts, token_store
 from fareline.llm.decontamination import find_benchmark_passages
+from fareline.llm.phrases import collocations
+from fareline.llm.set_overlap import overlap_groups
+from fareline.llm.source_divergence import source_divergence
 from fareline.session import fresh_dir
 
 
@@ -86,3 +89,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_path(), keep=["doc_id"])
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which ones."""
+    return source_divergence(spark, _table(spark, data_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(spark, _table(spark, data_dir, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of word n-grams and its group of nearly equal ones."""
+    return overlap_groups(spark, _table(spark, data_dir, "documents"))

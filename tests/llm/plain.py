@@ -117,3 +117,68 @@ def overlap(text: str, items: dict[str, str], width: int = 10) -> tuple:
                     hit |= set(range(i, i + len(window)))
                     found.add(name)
     return len(words), len(hit), len(found), sha(",".join(sorted(found))), bool(hit)
+
+
+def divergence(docs: list[tuple], min_docs: int = 3, top: int = 200) -> list[tuple]:
+    """``docs`` are language, source and text."""
+    terms, seen, sources = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
+    for lang, source, text in docs:
+        words = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.translate(UPPER))
+        terms[lang, source].update(words)
+        seen[lang].update(set(words))
+        sources[lang].add(source)
+    out = []
+    for lang, own in sources.items():
+        kept = [t for t, n in seen[lang].items() if n >= min_docs]
+        whole = Counter()
+        for s in own:
+            whole.update(terms[lang, s])
+
+        def shares(counts: Counter) -> dict[str, int]:
+            total = sum(counts[t] for t in kept) + len(kept)
+            return {t: 1 + 10 ** 9 * (counts[t] + 1) // total for t in kept}
+
+        p, q = {s: shares(terms[lang, s]) for s in own}, shares(whole)
+        for s in own:
+            pairs = [(-sum((p[s][t] - p[o][t]) ** 2 // p[o][t] for t in kept), o.encode()) for o in own if o != s]
+            found = [(-((p[s][t] - q[t]) ** 2 // q[t]), t.encode()) for t in kept if terms[lang, s][t] and p[s][t] > q[t]]
+            for part, ranked in (("pair", sorted(pairs)), ("term", sorted(found)[:top])):
+                out += [(lang, s, part, item.decode(), -v, i + 1) for i, (v, item) in enumerate(ranked)]
+    return out
+
+
+def phrases(docs: list[tuple], least: int = 100, top: int = 2000, longest: int = 5) -> list[tuple]:
+    """``docs`` are language (or None) and text."""
+    counts, words = defaultdict(Counter), Counter()
+    for lang, text in docs:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text.translate(UPPER)):
+            own = tuple(re.findall(r"[^\x20\x09]+", piece))
+            words[lang] += len(own)
+            counts[lang].update(own[i:i + k] for k in range(1, longest + 1) for i in range(len(own) - k + 1))
+    out = []
+    for lang, found in counts.items():
+        many = {g: a for g, a in found.items() if a >= least and len(g) > 1}
+        inside = {g[i:i + k] for g, a in many.items() for k in range(2, len(g)) for i in range(len(g) - k + 1) if a >= found[g[i:i + k]]}
+        rows = []
+        for g, a in many.items():
+            if g not in inside:
+                score, k = min((1000 * a * words[lang] // (found[g[:k]] * found[g[k:]]), k) for k in range(1, len(g)))
+                rows.append((-score, -a, " ".join(g).encode(), found[g[:k]], found[g[k:]]))
+        out += [(lang, i + 1, g.decode(), -a, left, right, words[lang], -s) for i, (s, a, g, left, right) in enumerate(sorted(rows)[:top])]
+    return out
+
+
+def jaccard_groups(texts: list[str], percent: int = 90) -> list[tuple[int, int]]:
+    """For each text the size of its set of shingles, and the number of the first text in its group."""
+    sets = []
+    for text in texts:
+        words = WORD.findall(text.translate(UPPER))
+        sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return [(len(s), r) for s, r in zip(sets, root, strict=True)]
