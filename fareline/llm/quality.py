@@ -23,6 +23,7 @@ FEATURES = {"symbols": -1, "repeated_lines": -1, "repeated_words": -1, "exclamat
 
 _CAPITAL = np.zeros(256, dtype=bool)
 _CAPITAL[ord("A"):ord("Z") + 1] = True
+_LINE_KEYS = np.arange(1, 257, dtype=np.uint64)
 
 
 def _marks(values: bytes) -> np.ndarray:
@@ -32,7 +33,7 @@ def _marks(values: bytes) -> np.ndarray:
 
 
 def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate(([0], np.cumsum(marks)))[offsets])
+    return np.array([np.count_nonzero(marks[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], dtype=np.int64)
 
 
 def _repeats(keys: np.ndarray, owner: np.ndarray, later: bool) -> np.ndarray:
@@ -49,8 +50,7 @@ def statistics(texts: pa.Array, window: int = 8) -> tuple[np.ndarray, np.ndarray
     """For each text the numbers named in ``COUNTS``, and the shares named in ``FEATURES``."""
     words = Words(texts)
     data, offsets, n = words.data, words.offsets, words.counts()
-    before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # code points
-    chars = np.diff(np.concatenate(([0], np.cumsum(before[words.ends] - before[words.starts])))[words.first])
+    chars = _per_text(SPACED[data] & ((data & 0xC0) != 0x80), offsets)  # code points in words
     symbols = _per_text(_marks(SYMBOLS)[data], offsets)
 
     # lines with a word
@@ -62,7 +62,7 @@ def statistics(texts: pa.Array, window: int = 8) -> tuple[np.ndarray, np.ndarray
     filled = np.searchsorted(words.starts, line_ends) > np.searchsorted(words.starts, starts)
     starts, line_ends = starts[filled], line_ends[filled]
     owner = np.searchsorted(offsets, starts, side="right") - 1
-    later = _repeats(sums_of_runs(data.astype(np.uint64) + np.uint64(1), starts, line_ends), owner, later=True)
+    later = _repeats(sums_of_runs(data, starts, line_ends, _LINE_KEYS), owner, later=True)
     dup_lines = np.bincount(owner[later], minlength=len(texts))
     lines = np.bincount(owner, minlength=len(texts))
 

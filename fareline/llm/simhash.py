@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
@@ -17,6 +18,24 @@ from fareline.llm.components import connected_components
 
 N_BYTES = 8
 SEED = 42
+#: Bytes of a long text that are split into words at once.
+STRETCH = 1 << 20
+_SPACE = re.compile(rb"[ \t-\r]")
+
+
+def _shingles(data: bytes, width: int) -> Iterator[tuple[bytes, list[int], list[int]]]:
+    """Words joined by single spaces, and where their shingles lie, a stretch of the text after the other."""
+    at, words, some = 0, [], False
+    while at < len(data):
+        space = _SPACE.search(data, at + STRETCH)
+        end = space.start() if space else len(data)
+        words, at = words + data[at:end].split(), end
+        size = width if some or at < len(data) else min(width, len(words))
+        if words and len(words) >= size:
+            ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1) - 1
+            starts = np.concatenate(([0], ends[:-1] + 1))
+            yield b" ".join(words), starts[:len(words) - size + 1].tolist(), ends[size - 1:].tolist()
+            words, some = words[len(words) - width + 1:], True
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:
@@ -25,21 +44,14 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     A-Z are lower-cased, words are what white space leaves, repeated shingles count each
     time. A text of fewer words is one shingle; one without words has fingerprint 0.
     """
-    words = text.encode().lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    width = min(shingle, len(words))
-    hashed = xxhash.xxh64_intdigest
-    hashes = np.array([hashed(joined[a:b], SEED) for a, b in
-                       zip(starts[:len(words) - width + 1].tolist(), ends[width - 1:].tolist(), strict=True)], dtype=">u8")
-    counts = np.zeros(64, dtype=np.int64)
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    for at in range(0, len(bits), 255):  # sums of 255 bits fit a byte
-        counts += bits[at:at + 255].sum(axis=0, dtype=np.uint8)
-    return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
+    n, counts, hashed = 0, np.zeros(64, dtype=np.int64), xxhash.xxh64_intdigest
+    for joined, starts, ends in _shingles(text.encode().lower(), shingle):
+        hashes = np.array([hashed(joined[a:b], SEED) for a, b in zip(starts, ends, strict=True)], dtype=">u8")
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        for at in range(0, len(bits), 255):  # sums of 255 bits fit a byte
+            counts += bits[at:at + 255].sum(axis=0, dtype=np.uint8)
+        n += len(hashes)
+    return int.from_bytes(np.packbits(2 * counts > n).tobytes(), "big")
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text",

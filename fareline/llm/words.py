@@ -21,17 +21,19 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_KEYS = np.random.default_rng(20).integers(1, 1 << 64, 256, dtype=np.uint64)
-_POWERS = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
+#: Values that are hashed at once, so that long texts take little more memory than themselves.
+_BLOCK = 1 << 17
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd factor modulo 2^64, and of its inverse."""
-    if len(_POWERS[0]) < n:
-        for i, factor in enumerate((_FACTOR, pow(_FACTOR, -1, 1 << 64))):
-            steps = np.full(max(n, 1 << 20), factor, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS[i] = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS[0], _POWERS[1]
+
+def _powers(factor: int) -> np.ndarray:
+    """The first powers of an odd factor modulo 2^64."""
+    steps = np.full(2 * _BLOCK + 1, factor, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_POWER, _INVERSE = _powers(_FACTOR), _powers(pow(_FACTOR, -1, 1 << 64))
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
@@ -41,12 +43,35 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def sums_of_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run ``values[start:end]`` that doesn't depend on where it lies."""
-    power, inverse = _powers(len(values) + 1)
-    total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * power[:len(values)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * inverse[starts])
+def sums_of_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each run ``values[start:end]`` that doesn't depend on where it lies.
+
+    ``starts`` must not fall. With ``keys``, ``values`` are places in that table.
+    """
+    def of(a: int, b: int) -> np.ndarray:
+        return values[a:b] if keys is None else keys[values[a:b]]
+
+    found, at = np.zeros(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        low = int(starts[at])
+        stop = max(at + 1, int(np.searchsorted(starts, low + _BLOCK)))
+        long = np.flatnonzero(ends[at:stop] > low + 2 * _BLOCK)
+        if len(long):  # a long run is taken alone
+            stop = at + max(1, int(long[0]))
+        high = int(ends[at:stop].max())
+        if high - low > 2 * _BLOCK:
+            sum_, step = 0, 1
+            for a in range(low, high, _BLOCK):
+                part = of(a, min(a + _BLOCK, high))
+                sum_ += step * int((part * _POWER[:len(part)]).sum(dtype=np.uint64))
+                step = step * pow(_FACTOR, _BLOCK, 1 << 64) % (1 << 64)
+            found[at] = sum_ % (1 << 64)
+        else:
+            total = np.zeros(high - low + 1, dtype=np.uint64)
+            np.cumsum(of(low, high) * _POWER[:high - low], out=total[1:])
+            found[at:stop] = (total[ends[at:stop] - low] - total[starts[at:stop] - low]) * _INVERSE[starts[at:stop] - low]
+        at = stop
+    return mixed(found)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +116,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return sums_of_runs(_BYTE_KEYS[self.data], self.starts, self.ends)
+        return sums_of_runs(self.data, self.starts, self.ends, _BYTE_KEYS)
 
     def text_of_word(self) -> np.ndarray:
         """For each word, the number of its text."""
