@@ -13,7 +13,7 @@ from fareline.llm.components import connected_components
 from fareline.llm.words import Words, mixed, sums_of_runs
 
 #: N-grams of a tile of documents, counting some for each document; products are made tile by tile.
-TILE = 1 << 20
+TILE = 1 << 18
 PER_DOCUMENT = 512
 #: Cells of the dense stretch of columns that is multiplied at once.
 CELLS = 1 << 23
@@ -114,8 +114,9 @@ def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     overlap = np.zeros((len(left), len(right)), dtype=np.float64)
-    step = max(1, CELLS // len(sets))
-    for start in range(0, int(shared.sum()), step):
+    n_columns = int(shared.sum())
+    step = max(1, min(n_columns, CELLS // len(sets)))
+    for start in range(0, n_columns, step):
         a, b = np.searchsorted(column, (start, start + step))
         dense = np.zeros((len(sets), step), dtype=np.float32)
         dense[row[a:b], column[a:b] - start] = 1
