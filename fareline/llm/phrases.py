@@ -63,7 +63,7 @@ class Pieces:
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Which words have a next one in the same piece, and the keys of those pairs."""
         w = self.words
-        stops = np.concatenate((np.zeros(1, dtype=np.int64), np.cumsum(STOPS[w.data])))
+        stops = np.concatenate((np.zeros(1, dtype=np.int32), np.cumsum(STOPS[w.data], dtype=np.int32)))
         joined = stops[w.starts[1:]] == stops[w.ends[:-1]]
         text = w.text_of_word()
         first = np.flatnonzero(joined & (text[1:] == text[:-1]))
@@ -115,7 +115,7 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, texts in byte_slices(batch, batch.column(1), 8 << 20):
+            for some, texts in byte_slices(batch, batch.column(1), 4 << 20):
                 own = Pieces(some.column(0), texts)
                 frequent = known.value.holds(own.keys)
                 first, keys = own.pairs()
@@ -127,7 +127,7 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, texts in byte_slices(batch, batch.column(1), 8 << 20):
+            for some, texts in byte_slices(batch, batch.column(1), 4 << 20):
                 own = Pieces(some.column(0), texts)
                 first, keys = own.pairs()
                 goes_on = np.zeros(len(own.words) + longest, dtype=bool)
