@@ -190,23 +190,34 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     for row in sizes:
         before[row["shard"]], total = total, total + row["n"]
     place = _uri(path)
-    keys = written.groupBy("shard", "hash", "key").agg(F.lit(1).alias("one")).select("key", "hash", "shard")
+    # all keys of a shard in one task, which opens it once; equal keys side by side
+    keys = written.select("key", "hash", "shard").repartition("shard").sortWithinPartitions("shard", "hash")
     schema = T.StructType([written.schema["key"], T.StructField("start", T.LongType()),
                            T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, last, shard = -1, None, None
         for batch in batches:
             shards = batch.column(2).to_numpy(zero_copy_only=False)
-            for number in np.unique(shards):
-                own = batch.take(pa.array(np.flatnonzero(shards == number)))
-                shard = Shard(place, str(number))
-                for some in (own.slice(i, 2000) for i in range(0, len(own), 2000)):
+            hashes = batch.column(1).to_numpy(zero_copy_only=False)
+            for own in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(shards)) + 1):
+                if shards[own[0]] != number:
+                    if shard:
+                        shard.close()
+                    number, last = int(shards[own[0]]), None
+                    shard = Shard(place, str(number))
+                new = hashes[own] != np.concatenate((hashes[own[:1]] if last is None else [last], hashes[own[:-1]]))
+                new[0] |= last is None
+                last = hashes[own[-1]]
+                own = own[new]
+                for some in (batch.take(pa.array(own[i:i + 2000])) for i in range(0, len(own), 2000)):
                     found = list(shard.get(some.column(1).to_numpy(zero_copy_only=False).view(np.uint64)))
                     rows, starts, ids = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [some.column(0).take(pa.array(rows)), pa.array([s + before[number] for s in starts], pa.int64()),
                          pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                         names=schema.names)
-                shard.close()
+        if shard:
+            shard.close()
 
     return keys.mapInArrow(run, schema)
