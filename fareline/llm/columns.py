@@ -57,15 +57,18 @@ def with_text_columns(docs: DataFrame, text: str, fields: Sequence[T.StructField
     """
     new = {f.name for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
-    source = docs.select(*(F.col(quoted(c)) for c in kept),
-                         F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).alias(_TEXT))
+    own = [F.col(quoted(c)) for c in kept]
+    place = kept.index(text) if text in kept and docs.schema[text].dataType == T.StringType() else len(kept)
+    if place == len(kept):  # else the text goes to Python once, as one of the columns that stay
+        own.append(F.col(quoted(text)).cast("string").alias(_TEXT))
+    source = docs.select(*own)
     schema = T.StructType([source.schema[c] for c in kept] + list(fields))
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for rows, texts in byte_slices(batch, batch.column(len(kept)), slice_bytes):
+            for rows, texts in byte_slices(batch, pc.fill_null(batch.column(place), ""), slice_bytes):
                 columns = [rows.column(i) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*columns, *compute(texts)], names=names)
 
