@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import packing, pii, quality, simhash
-from fareline.llm.columns import quoted, stored
+from fareline.llm.columns import stored
 from fareline.llm.decontamination import find_benchmark_passages
 from fareline.llm.jobs import tokenizer_path
 
@@ -18,8 +18,9 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, which learn from the labelled ones."""
     forest = quality.fit_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
-    whole = docs.select(F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("row"), "text")
-    return quality.judge_quality(whole, forest, keep=["row"]).where("kept").select("row.*")
+    plain = docs.toDF(*(f"column_{i}" for i in range(len(docs.columns))))  # no name that the rules add
+    judged = quality.judge_quality(plain, forest, text=plain.columns[docs.columns.index("text")]).where("kept")
+    return judged.select(*plain.columns).toDF(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing what each one gives for the next."""
     docs = _table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"), large_rows=True)
     return docs
