@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign and up to 18 digits, so the value always fits a bigint.
-_INTEGER_TEXT = r"^[+-]?[0-9]{1,18}$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def strip_ws(text: Column) -> Column:
@@ -15,9 +14,10 @@ def strip_ws(text: Column) -> Column:
 
 
 def integer_or_null(text: Column) -> Column:
-    """A text value read as a base-10 integer after trimming; null when it is not one.
+    """A text value read as a base-10 integer after trimming; null when it is not one
+    or doesn't fit 64 bits. Leading zeros don't count.
 
     Unlike a plain cast, this never raises under ANSI mode and never truncates "2.7".
     """
     trimmed = strip_ws(text)
-    return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.cast("bigint"))
+    return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.periods import batch_filter
 from fareline.operators import cleaning, features, lookups
-from fareline.plans import dashboards, loadruns, month_table, process, quality, warehouse
+from fareline.plans import dashboards, fleet, loadruns, month_table, process, quality, warehouse
 from fareline.schema import (
     ANALYSIS_SCHEMA,
     PROCESSED_COLUMNS,
@@ -59,7 +59,7 @@ def process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     target, lookup = fresh_dir(spark, "analysis"), fresh_dir(spark, "zone-lookup")
     lake.seed_zone_lookup(spark, _zones(spark, data_dir), lookup)
     rows = process.process_trips(tables.read_table(spark, data_dir, tables.TRIPS),
-                                 tables.read_zone_csv(spark, lookup))
+                                 lake.read_zone_lookup(spark, lookup))
     warehouse.append_rows(rows, target)
     return spark.read.parquet(target).select(*PROCESSED_COLUMNS)
 
@@ -423,7 +423,7 @@ def seed_zone_lookup(spark, data_dir):
     from fareline.plans import lake
     path = fresh_dir(spark, "zone-lookup")
     lake.seed_zone_lookup(spark, _zones(spark, data_dir), path)
-    return tables.read_zone_csv(spark, path).select(*ZONE_COLUMNS)
+    return lake.read_zone_lookup(spark, path).select(*ZONE_COLUMNS)
 
 
 # ------------------------------------------------------------------ streams
@@ -571,3 +571,18 @@ def zone_net_flow(spark, data_dir):
 def trip_distance_distribution(spark, data_dir):
     """Valid trips per whole-mile distance bucket (bucket b holds b <= miles < b + 1)."""
     return dashboards.trip_distance_distribution(_valid(spark, data_dir))
+
+
+def trips_under_way_by_hour(spark, data_dir):
+    """Trips under way at the same time in each clock hour, at most and on average."""
+    return fleet.trips_under_way_by_hour(_valid(spark, data_dir))
+
+
+def next_pickup_wait_by_zone(spark, data_dir):
+    """How long until the next pickup in a zone after a drop-off there, by hour of the day."""
+    return fleet.next_pickup_wait_by_zone(_valid(spark, data_dir))
+
+
+def month_revision_changes(spark, data_dir):
+    """Analysis rows that the raw tables' version of loaded months would add, remove or repeat."""
+    return warehouse.month_revision_changes(_loaded(spark, data_dir), processed_trips(spark, data_dir))

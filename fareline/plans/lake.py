@@ -6,6 +6,7 @@ a month replaces it and leaves every other month as it was.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,30 +41,66 @@ def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
                        for c in RAW_TRIP_COLUMNS])
 
 
+#: What Spark's readers say of a lookup that isn't there, and of one that can't be unpacked.
+_MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_DAMAGED = ("ZipException", "EOFException", "incorrect header check", "MalformedInput", "not a gzip file")
+
+
+def _lookup_state(spark: SparkSession, folder: str) -> str:
+    """``readable``, ``damaged`` or ``missing``; a fault of the storage is raised, not judged."""
+    try:
+        stored = read_zone_csv(spark, folder)
+        if set(ZONE_COLUMNS) <= set(stored.columns) and stored.limit(1).count() == 1:
+            return "readable"
+        return "damaged" if stored.columns else "missing"
+    except Exception as exc:
+        text = str(exc)
+        if any(m in text for m in _MISSING):
+            return "missing"
+        if any(m in text for m in _DAMAGED):
+            return "damaged"
+        raise
+
+
+def _lookup_folder(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The folder with the readable copy, or the one to write it to, and whether it has one.
+
+    A damaged copy is left alone; the next one lies in a folder of its own below it.
+    """
+    for number in itertools.count():
+        folder = f"{path}/_copy-{number}" if number else path
+        state = _lookup_state(spark, folder)
+        if state != "damaged":
+            return folder, state == "readable"
+
+
 def has_zone_lookup(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a CSV lookup with the expected header and at least one row."""
-    try:
-        stored = read_zone_csv(spark, path)
-        return set(ZONE_COLUMNS) <= set(stored.columns) and stored.limit(1).count() == 1
-    except Exception:  # a missing, empty or unparsable folder counts as no copy
-        return False
+    return _lookup_folder(spark, path)[1]
+
+
+def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup that :func:`seed_zone_lookup` keeps at ``path``, as text."""
+    return read_zone_csv(spark, _lookup_folder(spark, path)[0])
 
 
 def seed_zone_lookup(spark: SparkSession, zones: DataFrame, path: str) -> bool:
     """Store the zone lookup at ``path`` as header CSV unless a readable copy is there.
 
-    Returns True when this call wrote the lookup. An existing readable copy is kept even
-    if ``zones`` differs. Every value is written with its white space, and quoted where
+    Returns True when this call wrote the lookup; :func:`read_zone_lookup` reads it. An existing readable copy is kept even
+    if ``zones`` differs. An empty or damaged one counts as none, while a fault of the storage
+    is an error, so that it never leads to a second copy. Every value is written with its white space, and quoted where
     it needs to be, so names such as "NA" or "None", padded and empty ones read back
     exactly; a null stays null. The lookup is a small fixed dimension, so it is written as a single file.
     """
-    if has_zone_lookup(spark, path):
+    folder, known = _lookup_folder(spark, path)
+    if known:
         return False
     (zones.select(*[F.col(c).cast("string") for c in ZONE_COLUMNS]).coalesce(1)
      .write.mode("append").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
-     .csv(path))
+     .csv(folder))
     if not has_zone_lookup(spark, path):
         raise RuntimeError(f"the zone lookup at {path} is still unreadable after seeding")
     return True

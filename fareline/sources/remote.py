@@ -180,22 +180,17 @@ def scan_remote_months(batches: DataFrame, landing: str, url_template: str | Non
     """Download the batches' files into ``landing`` and return their raw rows.
 
     With ``on_missing="error"`` a batch whose file failed every attempt fails the job
-    and the error names it. With ``"report"`` the rows have a further column,
-    ``fetch_error``: null in trip rows, and each failed batch gives one row that holds only
-    its source month and the last error.
+    and the error names it. With ``"skip"`` the rows are those of the other batches;
+    :func:`fetch_to_landing` and :func:`read_landed` also give the outcome of each batch.
     """
-    if on_missing not in ("error", "report"):
-        raise ValueError(f"on_missing is 'error' or 'report', not {on_missing!r}")
+    if on_missing not in ("error", "skip"):
+        raise ValueError(f"on_missing is 'error' or 'skip', not {on_missing!r}")
     spark = batches.sparkSession
     outcomes = fetch_to_landing(batches, landing, url_template, attempts, timeout, getter)
-    failed = outcomes.where(F.col("path").isNull())
     rows = read_landed(spark, outcomes)
-    if on_missing == "report":
-        reported = failed.select(F.col("year").alias("source_year"), F.col("month").alias("source_month"),
-                                 F.col("error").alias("fetch_error"))
-        return rows.withColumn("fetch_error", F.lit(None).cast("string")).unionByName(
-            reported, allowMissingColumns=True)
-    missing = failed.orderBy("year", "month").collect()
+    if on_missing == "skip":
+        return rows
+    missing = outcomes.where(F.col("path").isNull()).orderBy("year", "month").collect()
     if missing:
         names = ", ".join(f"{r['year']:04d}-{r['month']:02d} ({r['error']})" for r in missing)
         raise FetchError(f"not fetched after {attempts} attempts: {names}")

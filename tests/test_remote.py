@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fareline import cli
-from fareline.plans import warehouse
+from fareline.plans import process, warehouse, web_load
+from fareline.schema import PROCESSED_COLUMNS, RAW_TRIP_COLUMNS
 from fareline.sources import remote
 from rows import raw_frame, zone_frame
 
@@ -73,10 +74,9 @@ def test_missing_month_fails_naming_the_batch(spark, tmp_path):
         remote.scan_remote_months(batches, landing, template).collect()
     both = batches.selectExpr("year", "month", "format_string('file:///none-%d', month) AS url").unionByName(
         spark.createDataFrame([(2020, 1, _serve(spark, tmp_path)["m-2020-01"])], batches.schema.add("url", "string")))
-    rows = remote.scan_remote_months(both, landing, on_missing="report")
-    failed = rows.where(F.col("fetch_error").isNotNull()).collect()
-    assert [(r.source_year, r.source_month, r.VendorID) for r in failed] == [(2031, 7, None)]
-    assert rows.where(F.col("fetch_error").isNull()).count() == 15
+    rows = remote.scan_remote_months(both, landing, on_missing="skip")
+    assert rows.columns == RAW_TRIP_COLUMNS
+    assert rows.count() == 15
 
 
 def test_file_that_is_no_parquet_is_a_failed_download(spark, tmp_path):
@@ -102,3 +102,20 @@ def test_load_from_addresses_to_the_analysis_table(spark, tmp_path):
     assert table.where(F.col("pickup_location") == "Zone 1").count() == 4
     with pytest.raises(remote.FetchError, match="2020-02"):
         cli.main([*args, "--years", "2020", "--months", "02"])
+
+
+def test_load_of_any_months_equals_their_processed_rows(spark, tmp_path):
+    files = _serve(spark, tmp_path)
+    zone_frame(spark).toPandas().to_csv(tmp_path / "own-zones.csv", index=False)
+    batches = spark.createDataFrame([(2020, 1, files["m-2020-01"]), (2019, 12, files["m-2019-12"])], "year int, month int, url string")
+    places = [f"file://{tmp_path}/unreachable.csv", f"file://{tmp_path}/own-zones.csv"], f"{tmp_path}/lake", f"{tmp_path}/analysis"
+    columns = [*PROCESSED_COLUMNS, "source_year", "source_month"]
+    raw = remote.scan_remote_months(batches, f"file://{tmp_path}/landing")
+    expected = sorted(map(repr, process.process_trips(raw, zone_frame(spark), keep=("source_year", "source_month")).collect()))
+    for times in (1, 2):  # a second run appends its rows again
+        web_load.load_batches(spark, batches, *places)
+        rows = warehouse.read_analysis_table(spark, places[2], columns).collect()
+        assert sorted(map(repr, rows)) == sorted(expected * times)
+    with pytest.raises(remote.FetchError, match="2031-07"):
+        web_load.load_batches(spark, batches.union(spark.createDataFrame([(2031, 7, "file:///none")])), *places)
+    assert warehouse.read_analysis_table(spark, places[2]).count() == 2 * len(expected)

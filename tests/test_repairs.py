@@ -7,7 +7,8 @@ import io
 import pytest
 
 from fareline import cli
-from fareline.plans import lake, quality, warehouse
+from fareline.functions.keys import integer_or_null
+from fareline.plans import fleet, lake, quality, warehouse
 from fareline.schema import ZONE_COLUMNS
 from fareline.sources import remote
 from fareline.sources.tables import read_zone_csv
@@ -67,3 +68,38 @@ def test_connector_gets_its_target_as_the_table():
 
     warehouse.append_rows(Rows, "trips.analysis", fmt="bigquery", options={"temporaryGcsBucket": "b"})
     assert Rows.write.given == {"table": "trips.analysis", "temporaryGcsBucket": "b", "saved": True}
+
+
+def test_damaged_lookup_counts_as_none(spark, tmp_path):
+    zones = spark.createDataFrame([("1", "B", "one", "s"), ("00000000000000000002", "B", "two", "s")], ", ".join(f"{c} string" for c in ZONE_COLUMNS))
+    for name, content in (("part-0.csv", b"made-up error page"), ("part-0.csv.gz", b"made-up bytes that are no archive"), ("part-0.csv", b"")):
+        path = tmp_path / f"zones-{len(content)}"
+        path.mkdir()
+        (path / name).write_bytes(content)
+        assert lake.seed_zone_lookup(spark, zones, str(path))
+        assert not lake.seed_zone_lookup(spark, zones, str(path))
+        assert lake.read_zone_lookup(spark, str(path)).count() == 2
+
+
+def test_storage_fault_is_no_missing_lookup(spark, monkeypatch, tmp_path):
+    def fault(*_):
+        raise OSError("made-up fault of the storage")
+
+    monkeypatch.setattr(lake, "read_zone_csv", fault)
+    with pytest.raises(OSError):
+        lake.seed_zone_lookup(spark, spark.range(1), str(tmp_path))
+
+
+def test_long_ids_match_their_number(spark):
+    rows = spark.createDataFrame([("00000000000000000001",), (" +7 ",), ("9" * 30,), ("1.5",)], "id string")
+    assert [r[0] for r in rows.select(integer_or_null(rows["id"])).collect()] == [1, 7, None, None]
+
+
+def test_hours_with_trips_under_way(spark):
+    """Made-up trips: one over three hours, two in a row, one of no length, one that ends as the day does."""
+    times = [("2020-01-01 10:30", "2020-01-01 13:15"), ("2020-01-01 10:40", "2020-01-01 11:00"), ("2020-01-01 11:00", "2020-01-01 11:30"),
+             ("2020-01-01 15:00", "2020-01-01 15:00"), ("2020-01-02 23:00", "2020-01-03 00:00"), (None, "2020-01-01 11:00")]
+    rows = spark.createDataFrame(times, "a string, b string").selectExpr(
+        "cast(a as timestamp_ntz) tpep_pickup_datetime", "cast(b as timestamp_ntz) tpep_dropoff_datetime")
+    found = {r.hour_start.strftime("%d %H"): (r.peak_trips, round(r.avg_trips, 6)) for r in fleet.trips_under_way_by_hour(rows).collect()}
+    assert found == {"01 10": (2, 0.833333), "01 11": (2, 1.5), "01 12": (1, 1.0), "01 13": (1, 0.25), "02 23": (1, 1.0)}
