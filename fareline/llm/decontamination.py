@@ -114,7 +114,9 @@ class Segment:
             exact = rows[fits], start[fits]
             rows, middle = close
             term = phrases.term[alive[rows], slots[rows, rank]]
-            fits = (term < 0) | (self._next(at[term], middle - near) <= middle + near)
+            text = self._text_of(middle)  # no word of another text counts
+            low, high = np.maximum(middle - near, self.first[text]), np.minimum(middle + near, self.first[text + 1] - 1)
+            fits = (term < 0) | (self._next(at[term], low) <= high)
             close = rows[fits], middle[fits]
         window, start = alive[exact[0]], exact[1]
         inside = self._text_of(start) == self._text_of(start + phrases.size[window] - 1)
