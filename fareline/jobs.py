@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.periods import batch_filter
 from fareline.operators import cleaning, features, lookups
-from fareline.plans import dashboards, fleet, loadruns, month_table, process, quality, warehouse
+from fareline.plans import dashboards, fleet, loadruns, month_table, process, quality, repeats, reports, warehouse
 from fareline.schema import (
     ANALYSIS_SCHEMA,
     PROCESSED_COLUMNS,
@@ -586,3 +586,27 @@ def next_pickup_wait_by_zone(spark, data_dir):
 def month_revision_changes(spark, data_dir):
     """Analysis rows that the raw tables' version of loaded months would add, remove or repeat."""
     return warehouse.month_revision_changes(_loaded(spark, data_dir), processed_trips(spark, data_dir))
+
+
+def double_recorded_trips(spark, data_dir):
+    """Valid trips that another row also describes, within a minute and a tenth of a mile."""
+    return repeats.double_recorded_trips(_valid(spark, data_dir))
+
+
+def demand_level_shifts(spark, data_dir):
+    """Stretches of days in which each zone's daily pickups keep one level."""
+    from fareline.plans import shifts
+    return shifts.demand_level_shifts(_trips(spark, data_dir), _valid(spark, data_dir))
+
+
+def refresh_reports_from_changes(spark, data_dir):
+    """The daily report of the analysis table, stored, then updated for months that came anew.
+
+    All source months of trip_records replace what the table's latest loads hold of them.
+    """
+    path = fresh_dir(spark, "daily-report")
+    loaded = warehouse.keep_latest_month_load(_loaded(spark, data_dir))
+    reports.store_daily_report(loaded, path)
+    months = _trips(spark, data_dir).select(*SOURCE_COLUMNS).distinct()
+    reports.refresh_daily_report(loaded.join(months, SOURCE_COLUMNS, "left_semi"), processed_trips(spark, data_dir), path)
+    return reports.read_daily_report(spark, path)
