@@ -610,3 +610,33 @@ def refresh_reports_from_changes(spark, data_dir):
     months = _trips(spark, data_dir).select(*SOURCE_COLUMNS).distinct()
     reports.refresh_daily_report(loaded.join(months, SOURCE_COLUMNS, "left_semi"), processed_trips(spark, data_dir), path)
     return reports.read_daily_report(spark, path)
+
+
+def zone_positions(spark, data_dir, until="2022-10-01"):
+    """A map of the zones, drawn from the trips of source months before ``until``."""
+    from fareline.plans import zone_map
+    trips = tables.read_table(spark, data_dir, tables.METERED)
+    return zone_map.zone_positions(trips.where(F.make_date("source_year", "source_month", F.lit(1)) < F.lit(until).cast("date")))
+
+
+def meter_fault_scores(spark, data_dir):
+    """How likely each later trip has a meter or fare fault, learned from earlier reviews."""
+    from fareline.plans import faults
+    return faults.meter_fault_scores(tables.read_table(spark, data_dir, tables.METERED),
+                                     tables.read_table(spark, data_dir, tables.REVIEWS))
+
+
+def ride_sharing_potential(spark, data_dir):
+    """Per pair of zones, how many pairs of trips could have used one cab."""
+    return fleet.ride_sharing_potential(_valid(spark, data_dir))
+
+
+def monthly_file_drift(spark, data_dir):
+    """How far each column's values moved from one monthly file to the next, in both layouts."""
+    return quality.monthly_file_drift(tables.read_all_trips(spark, data_dir))
+
+
+def publishable_trip_counts(spark, data_dir):
+    """Trips counted at the finest place and time that ten or more share."""
+    from fareline.plans import publishing
+    return publishing.publishable_trip_counts(_valid(spark, data_dir), _zones(spark, data_dir))

@@ -1,4 +1,4 @@
-"""How busy the fleet is: trips under way at the same time, and waits for the next pickup."""
+"""How busy the fleet is: trips at the same time, waits for the next pickup, and rides to share."""
 
 from __future__ import annotations
 
@@ -93,6 +93,43 @@ def next_pickup_wait_by_zone(valid: DataFrame) -> DataFrame:
         (F.min(F.when(2 * F.col("upto") >= F.col("all"), F.col("wait"))) / 1_000_000).alias("median_wait_s"))
 
 
+def ride_sharing_potential(valid: DataFrame, minutes: int = 10, party: int = 2) -> DataFrame:
+    """Per pair of zones, how many pairs of trips could have shared a cab at best.
+
+    Two trips can if their pickups are at most ``minutes`` apart and each has at most ``party``
+    passengers. Trips of a route form runs in which no pause is longer than that, and a run
+    gives half its trips in pairs. Runs are found within each day; only those that a run of
+    the next or previous day may continue, at most two a day, are put in order by route.
+    Exact repeats count once; trips without a pickup time or a zone don't count.
+    """
+    route, pause = ["PULocationID", "DOLocationID"], minutes * 60_000_000
+    at = F.col("at")
+    moments = (valid.where(F.col("tpep_pickup_datetime").isNotNull() & (F.col("passenger_count") <= party)).dropna(subset=route).distinct()
+               .groupBy(*route, epoch_micros(F.col("tpep_pickup_datetime")).alias("at")).agg(F.count("*").alias("n"))
+               .withColumn("day", _units(at, _DAY)))
+
+    def runs(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(start)
+        new = F.coalesce((F.col(start) - F.lag(end).over(in_order) > pause).cast("int"), F.lit(1))
+        return (rows.withColumn("new", new).withColumn("run", F.sum("new").over(in_order)).groupBy(*keys, "run")
+                .agg(F.min(start).alias("first"), F.max(end).alias("last"), F.sum("n").alias("n")))
+
+    in_days = runs(moments, [*route, "day"], "at", "at")
+    may_go_on = (F.col("first") - F.col("day") * _DAY <= pause) | ((F.col("day") + 1) * _DAY - F.col("last") <= pause)
+    whole = in_days.where(~may_go_on).select(*route, "n").union(runs(in_days.where(may_go_on).drop("run"), route, "first", "last").select(*route, "n"))
+    return whole.groupBy(*route).agg(F.sum("n").alias("trips"), F.sum(F.call_function("div", F.col("n"), F.lit(2))).alias("shared_pairs"))
+
+
+RIDE_SHARING_POTENTIAL_SQL = """WITH v AS (SELECT DISTINCT * FROM trip_records WHERE passenger_count <= 2 AND trip_distance > 0
+  AND total_amount > 0 AND tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
+o AS (SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS at, row_number() OVER w AS k, CASE WHEN tpep_pickup_datetime
+    - lag(tpep_pickup_datetime) OVER w <= INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS new
+  FROM v WINDOW w AS (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime)),
+r AS (SELECT *, sum(new) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY k) AS run FROM o),
+c AS (SELECT PULocationID, DOLocationID, run, count(*) AS n FROM r GROUP BY ALL)
+SELECT PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_pairs FROM c GROUP BY ALL"""
+
+
 TRIPS_UNDER_WAY_BY_HOUR_SQL = """WITH t AS (SELECT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM trip_records
   WHERE passenger_count IS NOT NULL AND trip_distance > 0 AND total_amount > 0 AND tpep_dropoff_datetime > tpep_pickup_datetime),
 h AS (SELECT unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start, a, b FROM t),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.keys import integer_or_null, strip_ws
@@ -247,3 +247,50 @@ DUPLICATE_ROWS_BY_MONTH_SQL = """WITH c AS (SELECT source_year, source_month, co
 SELECT source_year, source_month, CAST(sum(k) AS BIGINT) AS n_rows, count(*) AS distinct_rows,
   CAST(sum(k) - count(*) AS BIGINT) AS extra_copies, max(k) AS max_copies
 FROM c GROUP BY source_year, source_month"""
+
+
+#: Columns whose values are compared from one monthly file to the next.
+DRIFT_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount"]
+
+
+def monthly_file_drift(raw: DataFrame) -> DataFrame:
+    """How far each column's values moved since the nearest earlier month with rows.
+
+    ``null_share`` is the share of a month's rows without a value. ``gap`` is the largest
+    difference, over all values, between the shares of both months' values that are no
+    greater: 0 for equal months, 1 if they have no range in common, null if one has no
+    values. NaN is one value above all numbers. Equal values are counted first, so only
+    distinct ones are put in order, and shares come from whole numbers.
+    """
+    key = [*SOURCE_COLUMNS, "column_name"]
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in DRIFT_COLUMNS]))
+    counts = (raw.select(*SOURCE_COLUMNS, each.alias("e")).select(*SOURCE_COLUMNS, "e.*")
+              .groupBy(*key, "value").agg(F.count("*").alias("n")))
+    in_order = Window.partitionBy("column_name").orderBy(*SOURCE_COLUMNS)
+    months = (counts.groupBy(*key).agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("known"))
+              .select("*", F.lag("known").over(in_order).alias("known_before"),
+                      *[F.lead(c).over(in_order).alias(f"next_{c}") for c in SOURCE_COLUMNS]))
+    values = counts.where("value is not null")
+    later = values.join(months, key).where("next_source_year is not null").select(
+        *[F.col(f"next_{c}").alias(c) for c in SOURCE_COLUMNS], "column_name", "value", F.lit(0).alias("new"), F.col("n").alias("old"))
+    both = (values.select(*key, "value", F.col("n").alias("new"), F.lit(0).alias("old")).unionByName(later)
+            .groupBy(*key, "value").agg(F.sum("new").alias("new"), F.sum("old").alias("old")))
+    upto = Window.partitionBy(*key).orderBy("value")
+    gaps = (both.select(*key, F.sum("new").over(upto).alias("new"), F.sum("old").over(upto).alias("old")).join(months, key)
+            .groupBy(*key).agg(F.max(F.abs(F.try_divide("new", "known") - F.try_divide("old", "known_before"))).alias("gap")))
+    return (months.where("known_before is not null").join(gaps, key, "left")
+            .select(*key, (1 - F.col("known") / F.col("rows")).alias("null_share"), "gap"))
+
+
+MONTHLY_FILE_DRIFT_SQL = f"""WITH t AS (
+  SELECT source_year, source_month, {", ".join(DRIFT_COLUMNS)} FROM trip_records UNION ALL
+  SELECT source_year, source_month, {", ".join(DRIFT_COLUMNS)} FROM trip_records_early),
+e AS (SELECT *, dense_rank() OVER (ORDER BY source_year, source_month) AS k FROM t),
+u AS ({" UNION ALL ".join(f"SELECT k, source_year, source_month, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM e" for c in DRIFT_COLUMNS)}),
+m AS (SELECT k, source_year, source_month, column_name, count(*) AS n, count(v) AS known FROM u GROUP BY ALL),
+p AS (SELECT k, column_name, v, 1 AS a, 0 AS b FROM u WHERE v IS NOT NULL
+  UNION ALL SELECT k + 1, column_name, v, 0, 1 FROM u WHERE v IS NOT NULL),
+c AS (SELECT k, column_name, sum(a) OVER w AS a, sum(b) OVER w AS b FROM p WINDOW w AS (PARTITION BY k, column_name ORDER BY v))
+SELECT m.source_year, m.source_month, m.column_name, 1 - m.known / m.n AS null_share,
+  (SELECT max(abs(c.a / nullif(m.known, 0) - c.b / nullif(o.known, 0))) FROM c WHERE c.k = m.k AND c.column_name = m.column_name) AS gap
+FROM m JOIN m o ON o.k = m.k - 1 AND o.column_name = m.column_name"""

@@ -19,6 +19,8 @@ ZONES = "taxi_zones"
 LOADED = "loaded_trips"
 REQUESTS = "load_requests"
 ATTEMPTS = "fetch_attempts"
+METERED = "metered_trips"
+REVIEWS = "trip_reviews"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -52,7 +52,8 @@ def _close(a, b) -> bool:
     if a is None or b is None:
         return False
     if a[0] == "f" and b[0] == "f":
-        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
+        # rounding may part equal values by one unit of the last digit
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1.001e-6)
     if a[0] == "l" and b[0] == "l" and len(a[1]) == len(b[1]):
         return all(_close(x, y) for x, y in zip(a[1], b[1]))
     return False
