@@ -23,6 +23,10 @@ INSIDE = ~STOPS
 INSIDE[list(b" \t")] = False
 
 
+#: Bytes of text that a task works through at once.
+SLICE = 2 << 20
+
+
 class KeySet:
     """A fixed number of bits that know all of some keys, and few others.
 
@@ -69,10 +73,19 @@ class Pieces:
         first = np.flatnonzero(joined & (text[1:] == text[:-1]))
         return first, mixed(self.keys[first] * np.uint64(3) + self.keys[first + 1])
 
+    def triples(self, pairs: KeySet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words open one of ``pairs``, which open two in a row, and the keys of the latter."""
+        first, keys = self.pairs()
+        known = pairs.holds(keys)
+        opens, key = np.zeros(len(self.words) + 1, dtype=bool), np.zeros(len(self.words) + 1, dtype=np.uint64)
+        opens[first], key[first] = known, keys
+        two = np.flatnonzero(opens[:-1] & opens[1:])
+        return opens[:-1], two, mixed(key[two] * np.uint64(5) + key[two + 1])
+
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in byte_slices(batch, batch.column(1), 4 << 20):
+        for rows, texts in byte_slices(batch, batch.column(1), SLICE):
             own = Pieces(rows.column(0), texts)
             names, number = encoded(own.words, INSIDE)
             n = max(1, len(names))
@@ -96,11 +109,11 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
 
     Texts are paths through a de Bruijn graph, whose edges are phrases of the full length.
     From each word, the longest phrase that starts there is counted as one edge; it is
-    shorter only where a piece of text ends, or where two neighbours are too rare to be in
-    any result. What flows into a shorter phrase is then the sum of the edges that begin
+    shorter only where a piece of text ends, or where two or three words in a row are too rare
+    to be in any result. What flows into a shorter phrase is then the sum of the edges that begin
     with it. Where a phrase has a single way on, both have equal counts and only the longer
-    one stays. Two passes before this one count words and pairs of neighbours, so that
-    edges are kept for frequent pairs alone.
+    one stays. Passes before this one count words, pairs of neighbours and three words in a
+    row, so that edges are kept only where all of these are frequent.
 
     Null texts are empty, a null language is ``und``, repeated rows count each time, and an
     empty table gives an empty one.
@@ -115,7 +128,7 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, texts in byte_slices(batch, batch.column(1), 4 << 20):
+            for some, texts in byte_slices(batch, batch.column(1), SLICE):
                 own = Pieces(some.column(0), texts)
                 frequent = known.value.holds(own.keys)
                 first, keys = own.pairs()
@@ -125,22 +138,31 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
     neighbours = rows.mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     met = spark.sparkContext.broadcast(KeySet.of(neighbours))
 
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, texts in byte_slices(batch, batch.column(1), SLICE):
+                keys, times = np.unique(Pieces(some.column(0), texts).triples(met.value)[2], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["key", "n"])
+
+    in_a_row = rows.mapInArrow(triples, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    met_in_a_row = spark.sparkContext.broadcast(KeySet.of(in_a_row))
+
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, texts in byte_slices(batch, batch.column(1), 4 << 20):
+            for some, texts in byte_slices(batch, batch.column(1), SLICE):
                 own = Pieces(some.column(0), texts)
-                first, keys = own.pairs()
+                on, two, keys = own.triples(met.value)
                 goes_on = np.zeros(len(own.words) + longest, dtype=bool)
-                goes_on[first] = met.value.holds(keys)
-                size, on = np.ones(len(own.words), dtype=np.int64), np.ones(len(own.words), dtype=bool)
-                for step in range(longest - 1):
-                    on &= goes_on[step:step + len(on)]
+                goes_on[two] = met_in_a_row.value.holds(keys)
+                size = 1 + on.astype(np.int64)
+                for step in range(longest - 2):
+                    on = on & goes_on[step:step + len(on)]
                     size += on
                 at = np.flatnonzero(size > 1)
                 _, start, times = np.unique(sums_of_runs(own.keys, at, at + size[at]), return_index=True, return_counts=True)
                 start = at[start]
-                data, starts, ends = own.words.data.tobytes(), own.words.starts.tolist(), own.words.ends.tolist()
-                found = [b" ".join([data[a:b] for a, b in zip(starts[i:i + n], ends[i:i + n], strict=True)])
+                data, starts, ends = own.words.data.tobytes(), own.words.starts, own.words.ends
+                found = [b" ".join([data[a:b] for a, b in zip(starts[i:i + n].tolist(), ends[i:i + n].tolist(), strict=True)])
                          for i, n in zip(start.tolist(), size[start].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([own.langs.take(pa.array(own.lang[start])), pa.array(found, pa.binary()).cast(pa.string()),
                                                   pa.array(times)], names=["lang", "edge", "n"])
