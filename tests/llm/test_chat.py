@@ -37,16 +37,41 @@ def test_only_speaker_markers_are_removed(spark):
     unmarked = "User: Where?\nAssistant: Here.\n\n{}\nAssistant: Yes.\nUser: Good.\nAssistant: Bye.", ["user", "assistant", "user", "assistant", "user", "assistant"]
     rows += [(unmarked[0].format(x), unmarked[1]) for x in ("Thanks", "Note: it moves.") for _ in range(3)]
     rows += [("Zoe: Where?\nAssistant: Here.\nZoe: And now?\nAssistant: There.", ["user", "assistant"] * 2)]
-    model = chat.fit_roles(spark.createDataFrame(rows, "text string, roles array<string>"), max_features=18)
-    assert model.markers == {"user:", "assistant:", "zoe:"}
-    for said in ("Thanks", "Note: it moves."):
-        assert said in "\n".join(t for _, t in model.turns(unmarked[0].format(said))).split("\n")
-    assert not any("Zoe" in t for _, t in model.turns(rows[-1][0]))
+    model = chat.fit_roles(spark.createDataFrame(rows, "text string, roles array<string>"))
+    assert {r["name"] for r in model.names.collect() if r["name"].startswith("t:")} == {"t:user:", "t:assistant:", "t:zoe:"}
+
+    def said(text: str) -> list[str]:
+        row, = chat.format_transcripts(spark.createDataFrame([(text,)], "text string"), model).collect()
+        return [t["text"] for t in row["turns"]]
+
+    for own in ("Thanks", "Note: it moves."):
+        assert own in "\n".join(said(unmarked[0].format(own))).split("\n")
+    assert not any("Zoe" in t for t in said(rows[-1][0]))
+
+
+def test_every_name_counts_however_rare_or_long(spark):
+    """Each transcript has speakers of its own, one with a name of 60 characters, and no other sign of their roles."""
+    def named(i: int) -> tuple[str, list[str]]:
+        asks, answers = f"Guest {'abcdefghij'[i % 10] * (i // 10 + 1)}", f"Clerk {'abcdefghij'[i % 10] * (i // 10 + 1)} of the office for all who have lost things"
+        return "\n".join(f"{n}: it is number {i}" for n in (answers, asks, asks, answers, asks)), ["assistant", "user", "user", "assistant", "user"]
+
+    rows = [named(i) for i in range(200)]
+    model = chat.fit_roles(spark.createDataFrame(rows, "text string, roles array<string>"))
+    given = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)] + [(-1, "", [])], "id int, text string, known array<string>")
+    found = [{r["id"]: r for r in chat.format_transcripts(given, model, frequent=n).collect()} for n in (1, 1000, 100_000)]
+    assert found[0] == found[1] == found[2] and len(found[0]) == 201
+    for row in found[0].values():
+        assert [t["role"] for t in row["turns"]] == row["known"]
+        assert {t["text"] for t in row["turns"]} <= {f"it is number {row['id']}"}
+
+
+def test_long_runs_of_spaces_take_no_time():
+    assert chat.line_features("a" + " " * 1_000_000 + "b" + "\t" * 10, False)[2] == "k:bare"
 
 
 def test_unmarked_lines_get_a_role_and_blank_texts_none(spark, model):
     texts = [None, "", " \n\t", "just a line", "User: hi?\n\nhello.\nUser: bye?", "x" * 100_000]
-    rows = chat.format_transcripts(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    rows = chat.format_transcripts(spark.createDataFrame([*enumerate(texts)], "id int, text string"), model).orderBy("id").collect()
     assert [r["n_turns"] for r in rows[:4]] == [0, 0, 0, 1]
     assert "".join(t["text"] for t in rows[5]["turns"]) == texts[5]
     assert chat.format_transcripts(spark.createDataFrame([], "text string"), model).count() == 0
