@@ -22,6 +22,8 @@ from fareline.llm.words import Words, covered, utf8
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 
 SEGMENT_BYTES = 2 << 20
+#: Segments whose hashes one range may hold: some 60 MB at a quarter of all words.
+SEGMENTS_A_RANGE = 64
 
 
 def _packed(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -69,12 +71,9 @@ class Keys:
 
     def blocks(self, n: int) -> list[tuple[int, np.ndarray]]:
         """The distinct hashes, dealt out by value to ``n`` equal ranges; empty ranges are left out."""
-        step = (1 << 64) // n + 1
-        ends = np.searchsorted(self.distinct, np.array([min(step * (i + 1), (1 << 64) - 1) for i in range(n)], dtype=np.uint64),
-                               side="left")
-        ends[-1] = len(self.distinct)
-        parts = np.split(self.distinct, ends[:-1])
-        return [(i, p) for i, p in enumerate(parts) if len(p)]
+        number = self.distinct // np.uint64(((1 << 64) - 1) // n + 1)
+        ranges, starts = np.unique(number, return_index=True)
+        return [*zip(ranges.tolist(), np.split(self.distinct, starts[1:]), strict=True)] if len(ranges) else []
 
     def repeated(self, found: list | None) -> np.ndarray:
         """The words whose hashes occur twice here, or in other segments by ``found``."""
@@ -140,8 +139,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
     one. Hashes have 64 bits, and a clean window is taken for a repeated one only if two
     independent hashes collide.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     segments = stored(spark, segments_of(docs, text, key), "segments")
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-segments.count() // SEGMENTS_A_RANGE))
 
     def blocks(table: DataFrame, keys_of) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
