@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareline import jobs
 from fareline.functions.times import hour_start, seconds_between
 from fareline.operators.cleaning import valid_trips
+from fareline.operators.parts import even_parts
 from fareline.plans import faults, models, zone_map
 from fareline.sources import tables
 
@@ -47,6 +48,24 @@ def test_tipped_classifier_auc(valid):
     assert auc >= 0.6
 
 
+@pytest.fixture
+def parts_of_training(monkeypatch):
+    """Training rows come in parts of some 100; how many there were."""
+    seen = []
+
+    def deal(rows):
+        seen.append((rows := even_parts(rows, 100)).rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(models, "even_parts", deal)
+    return seen
+
+
+def test_tip_model_trains_on_even_parts(spark, sf0001, parts_of_training):
+    assert not models.tip_amount_model(valid_trips(tables.read_table(spark, sf0001, tables.TRIPS)), max_iter=1).isEmpty()
+    assert parts_of_training[0] > 4
+
+
 def test_forecast_beats_same_hour_last_month(spark, valid):
     out = models.zone_demand_forecast(valid)
     assert out.count() == 265 * 744
