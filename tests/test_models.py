@@ -71,6 +71,11 @@ def test_tipped_classifier_trains_on_even_parts(spark, sf0001, parts_of_training
     assert parts_of_training[0] > 4
 
 
+def test_duration_model_trains_on_even_parts(spark, sf0001, parts_of_training):
+    assert not models.trip_duration_model(valid_trips(tables.read_table(spark, sf0001, tables.TRIPS)), max_iter=1).isEmpty()
+    assert parts_of_training[0] > 4
+
+
 def test_forecast_beats_same_hour_last_month(spark, valid):
     out = models.zone_demand_forecast(valid)
     assert out.count() == 265 * 744
