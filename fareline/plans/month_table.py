@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.operators.parts import gathered
 from fareline.schema import SOURCE_COLUMNS
 
 LOG_SCHEMA = ("source_year int, source_month int, load string, folder string, n_rows bigint, "
@@ -39,7 +40,8 @@ def replace_months(rows: DataFrame, months: DataFrame, table_path: str) -> None:
     spark = rows.sparkSession
     load = f"load-{uuid.uuid4().hex}"
     folder = f"{table_path}/rows/load={load}"
-    rows.write.partitionBy(*SOURCE_COLUMNS).parquet(folder)
+    # a task sorts its rows by month before it writes them
+    gathered(rows, *SOURCE_COLUMNS).write.partitionBy(*SOURCE_COLUMNS).parquet(folder)
     written = (spark.read.schema(rows.schema).parquet(folder)
                .groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows")).alias("w"))
     listed = months.select(*SOURCE_COLUMNS).distinct().alias("m")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fareline.operators.parts import even_parts
+from fareline.plans import month_table
+from fareline.sources import tables
 
 
 def test_even_parts_spread_equal_rows(spark):
@@ -13,3 +15,13 @@ def test_even_parts_spread_equal_rows(spark):
     assert sum(sizes) == 2000
     assert max(sizes) < 400
     assert even_parts(same, 2000) is same
+
+
+def test_a_month_is_written_by_few_tasks(spark, sf0001, tmp_path):
+    raw = tables.conform_trips(tables.read_table(spark, sf0001, tables.TRIPS)).where("source_year = 2020").repartition(8)
+    table = tmp_path / "months"
+    month_table.create(spark, str(table))
+    month_table.replace_months(raw, raw, str(table))
+    months = list(table.glob("rows/*/source_year=*/source_month=*"))
+    assert len(months) == raw.select("source_month").distinct().count()
+    assert all(len(list(m.glob("*.parquet"))) == 1 for m in months)
