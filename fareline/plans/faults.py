@@ -39,16 +39,16 @@ def _usual(trips: DataFrame, label: str, by: list[str]) -> Column:
 def _measured(trips: DataFrame, earlier: Column) -> DataFrame:
     """Trips with ``FEATURES``; what is usual is learned from the ``earlier`` ones."""
     zones = bounded_broadcast(zone_positions(trips.where(earlier)))
-    ends = [zones.select(F.col("location_id").alias(key), F.struct("x_miles", "y_miles").alias(role))
-            for key, role in (("PULocationID", "start"), ("DOLocationID", "end"))]
     rows = trips.withColumns({
         "miles": F.when(F.col("trip_distance") < float("inf"), F.col("trip_distance")),
         "minutes": micros_between(F.col(PICKUP), F.col(DROPOFF)) / 60_000_000,
         "fare": F.abs("fare_amount"), "tolls": F.abs("tolls_amount")})
+    past = rows.where(earlier)  # without the zones, which the lines don't need
+    ends = [zones.select(F.col("location_id").alias(key), F.struct("x_miles", "y_miles").alias(role))
+            for key, role in (("PULocationID", "start"), ("DOLocationID", "end"))]
     for end in ends:
         rows = rows.join(F.broadcast(end), end.columns[0], "left")
     apart = F.hypot(F.col("start.x_miles") - F.col("end.x_miles"), F.col("start.y_miles") - F.col("end.y_miles"))
-    past = rows.where(earlier)
     measured = rows.withColumns({
         "detour": _times(F.col("miles"), apart, 0.5),
         "pace": _times(F.col("minutes"), _usual(past, "minutes", ["miles"]), 1.0),
@@ -81,11 +81,14 @@ def meter_fault_scores(trips: DataFrame, reviews: DataFrame, trained_on: str = "
     rows = _measured(trips, earlier)
     verdicts = reviews.where(F.col("reviewed_at") < day.cast("timestamp_ntz")).where("verdict is not null").select(
         "trip_id", (F.col("verdict") == "faulty").cast("double").alias("label"))
-    known = rows.where(earlier).join(verdicts, "trip_id")
+    # the forest reads them several times
+    known = rows.where(earlier).join(verdicts, "trip_id").select("label", *[f"f_{c}" for c in FEATURES]).persist()
     later = rows.where(~earlier)
     share, kinds = known.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.count_distinct("label")).first()
     if kinds < 2:
+        known.unpersist()
         return later.select("trip_id", F.lit(share).alias("fault_probability"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, maxBins=64, subsamplingRate=0.8, seed=seed)
     model = Pipeline(stages=[VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features"), forest]).fit(known)
+    known.unpersist()
     return model.transform(later).select("trip_id", vector_to_array("probability")[1].alias("fault_probability"))

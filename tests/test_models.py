@@ -139,3 +139,16 @@ def test_fault_scores_find_later_faults(spark, sf001):
 def test_fault_scores_without_verdicts(spark, sf0001):
     trips, reviews = _metered(spark, sf0001)
     assert faults.meter_fault_scores(trips, reviews.limit(0)).agg(F.max("fault_probability")).first()[0] == 0
+
+
+def test_usual_fares_are_learned_without_the_map(spark, sf0001, monkeypatch):
+    plans, usual = [], faults._usual
+
+    def learn(trips, label, by):
+        plans.append(trips._jdf.queryExecution().optimizedPlan().toString())
+        return usual(trips, label, by)
+
+    monkeypatch.setattr(faults, "_usual", learn)
+    assert not faults.meter_fault_scores(*_metered(spark, sf0001), trees=2).isEmpty()
+    assert len(plans) == 3
+    assert not any("Join" in p for p in plans)
