@@ -14,6 +14,7 @@ from fareline.operators.cleaning import (
     REASON_TOTAL,
     rejection_reason,
 )
+from fareline.operators.parts import gathered
 from fareline.plans.dashboards import FARE_PARTS
 from fareline.plans.sql_views import VALID_TRIPS_VIEW
 from fareline.schema import DROPOFF, PICKUP, RAW_TRIP_COLUMNS, SOURCE_COLUMNS
@@ -55,10 +56,11 @@ FROM t GROUP BY source_year, source_month"""
 def row_copies(raw: DataFrame) -> DataFrame:
     """Each distinct raw row (all columns) with its number of copies.
 
-    Grouping compares null equal to null and NaN equal to NaN. Partial aggregation
-    collapses copies inside each task before the shuffle.
+    Grouping compares null equal to null and NaN equal to NaN. Most rows have no copy, and a
+    task keeps all that differ in memory, so rows are first gathered in parts of moderate
+    size. All copies of a row meet in one task, which keeps one of them and its count.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return gathered(raw, *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def duplicate_rows_by_month(raw: DataFrame) -> DataFrame:
