@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.columns import byte_slices, quoted, stored
-from fareline.llm.terms import encoded
+from fareline.llm.terms import added_up, encoded
 from fareline.llm.words import Words, mixed, sums_of_runs
 
 #: A phrase never reaches over one of these.
@@ -147,7 +147,7 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
     in_a_row = rows.mapInArrow(triples, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     met_in_a_row = spark.sparkContext.broadcast(KeySet.of(in_a_row))
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def edges_of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some, texts in byte_slices(batch, batch.column(1), SLICE):
                 own = Pieces(some.column(0), texts)
@@ -167,6 +167,9 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, longest
                 yield pa.RecordBatch.from_arrays([own.langs.take(pa.array(own.lang[start])), pa.array(found, pa.binary()).cast(pa.string()),
                                                   pa.array(times)], names=["lang", "edge", "n"])
 
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added_up(edges_of_slices(batches))
+
     graph = rows.mapInArrow(edges, "lang string, edge string, n long").groupBy("lang", "edge").agg(F.sum("n").alias("n"))
     split = graph.select("lang", F.split("edge", " ").alias("words"), "n")
     flow = split.select("lang", "n", F.explode(F.transform(F.sequence(F.lit(2), F.size("words")),

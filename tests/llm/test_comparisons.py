@@ -6,8 +6,9 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from fareline.llm import phrases, set_overlap, source_divergence
+from fareline.llm import phrases, set_overlap, source_divergence, terms
 from fareline.llm.jobs import common_phrases, overlapping_documents, source_word_use
 
 from . import plain
@@ -66,6 +67,16 @@ def test_a_set_of_keys_misses_none(spark):
     assert found.holds(keys + 1).mean() < 0.01
 
 
+def test_counts_of_a_task_are_added_up():
+    batch = pa.record_batch({"lang": ["en", "de", "en"], "edge": ["a b", "a b", "b a"], "n": [2, 1, 5]})
+    once = pa.Table.from_batches(terms.added_up(iter([batch] * 50))).to_pylist()
+    same([r.values() for r in once], [("en", "a b", 100), ("de", "a b", 50), ("en", "b a", 250)])
+    passed_on = pa.Table.from_batches(terms.added_up(iter([batch] * 50), held=batch.nbytes)).to_pylist()
+    assert 3 < len(passed_on) < 150
+    assert sum(r["n"] for r in passed_on) == 400
+    assert not list(terms.added_up(iter([])))
+
+
 def test_phrases_of_stored_documents(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/documents.parquet").select("lang", "text").collect()
     same(common_phrases(spark, sf0001).collect(), plain.phrases([(a, b or "") for a, b in rows]))
