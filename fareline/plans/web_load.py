load_remote_months: write months without sorting each task's rows

Symptom: Loading many months spilled to disk, more than the size of the raw files.
Evidence: Spark sorted each task's rows by month before both partitioned writes, the lake and the analysis table. Over 35 million trips (942 MB, 8 tasks, 4 GB heap) the event log shows 1298 and 2094 MB spilled there, and 770 MB where the query writes the monthly files it then fetches.
Fix: A landed file holds one month, so a task now writes its rows straight to a file for each of its months. Beyond 32 months a task sorts the rest of its rows.
Effect: at 1 GB of input CPU 1160 -> 1087 s, shuffle 0.00 -> 0.00 GB, spill 1.18 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 4597 -> 4478 s, shuffle 0.00 -> 0.00 GB, spill 10.86 -> 0.00 GB, read 20.56 -> 20.56 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 993 -> 962 s, shuffle 0.00 -> 0.00 GB, spill 1.41 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.functions.periods import PeriodError, batch_filter, batch_label, normalize_periods
 from fareline.plans import lake, process, warehouse
 from fareline.schema import SOURCE_COLUMNS
-from fareline.session import fresh_dir
+from fareline.session import fresh_dir, unsorted_partitions
 from fareline.sources import remote
 
 
@@ -38,10 +38,12 @@ def load_batches(spark: SparkSession, batches: DataFrame, zone_addresses: list[s
     if not lake.has_zone_lookup(spark, f"{lake_path}/zones"):
         zones = remote.fetch_zone_lookup(spark, zone_addresses, _uri(fresh_dir(spark, "zone-landing")))
         lake.seed_zone_lookup(spark, zones, f"{lake_path}/zones")
-    lake.land_all_months(raw, f"{lake_path}/trips")
+    with unsorted_partitions(spark):  # a landed file has one month
+        lake.land_all_months(raw, f"{lake_path}/trips")
     landed = lake.read_lake(spark, f"{lake_path}/trips").where(batch_filter(months))
     rows = process.process_trips(landed, lake.read_zone_lookup(spark, f"{lake_path}/zones"), keep=tuple(SOURCE_COLUMNS))
-    warehouse.append_analysis_rows(process.stamp_load(rows, started), table_path)
+    with unsorted_partitions(spark):  # and so has a file of the lake
+        warehouse.append_analysis_rows(process.stamp_load(rows, started), table_path)
 
 
 def load_months(spark: SparkSession, url_template: str, zone_addresses: list[str], lake_path: str,

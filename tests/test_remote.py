@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from fareline import cli
-from fareline.plans import process, warehouse, web_load
+from fareline.plans import lake, process, warehouse, web_load
 from fareline.schema import PROCESSED_COLUMNS, RAW_TRIP_COLUMNS
 from fareline.sources import remote
 from rows import raw_frame, zone_frame
@@ -119,3 +119,21 @@ def test_load_of_any_months_equals_their_processed_rows(spark, tmp_path):
     with pytest.raises(remote.FetchError, match="2031-07"):
         web_load.load_batches(spark, batches.union(spark.createDataFrame([(2031, 7, "file:///none")])), *places)
     assert warehouse.read_analysis_table(spark, places[2]).count() == 2 * len(expected)
+
+
+def test_a_load_writes_its_months_without_sorting_them(spark, tmp_path, monkeypatch):
+    files, plans = _serve(spark, tmp_path), []
+    zone_frame(spark).toPandas().to_csv(tmp_path / "zones.csv", index=False)
+    spark.sql(f"CREATE TABLE written_months (id BIGINT, month INT) USING parquet PARTITIONED BY (month) LOCATION '{tmp_path}/written'")
+
+    def plan_of_a_write():
+        return spark.sql("EXPLAIN INSERT INTO written_months SELECT id, CAST(id % 3 AS INT) FROM range(9)").first()[0]
+
+    for module, name in ((lake, "land_all_months"), (warehouse, "append_analysis_rows")):
+        monkeypatch.setattr(module, name, lambda *args, write=getattr(module, name): (plans.append(plan_of_a_write()), write(*args)))
+    try:
+        web_load.load_batches(spark, spark.createDataFrame([(2020, 1, files["m-2020-01"])], "year int, month int, url string"),
+                              [f"file://{tmp_path}/zones.csv"], f"{tmp_path}/lake", f"{tmp_path}/analysis")
+        assert ["Sort" in plan for plan in [*plans, plan_of_a_write()]] == [False, False, True]  # later writes are as before
+    finally:
+        spark.sql("DROP TABLE written_months")
