publishable_trip_counts: one shuffle serves several levels

Symptom: Over 0.07 GB of trips (3 million rows) the query wrote 874 MB of shuffle data and read 1007 MB.
Evidence: The zone levels were computed twice, once for their own counts and once for the trips that go on to the boroughs. Each level's window also shuffled all cells again, with the names of both zones and boroughs.
Fix: Zone counts and what is left for the boroughs now come from one aggregate. Cells carry zone ids instead of names and are dealt out once by places and date, which serves both zone levels, and once by boroughs and month, which serves the other three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 499 s, shuffle 8.07 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3771 -> 1758 s, shuffle 43.42 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.35 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 836 -> 391 s, shuffle 7.21 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -10,25 +10,21 @@ from fareline.functions.times import hour_start
 from fareline.operators.broadcast import bounded_broadcast
 from fareline.schema import PICKUP
 
-ZONES, BOROUGHS = ["from_zone", "to_zone"], ["from_borough", "to_borough"]
+PLACES = ["pickup_place", "dropoff_place"]
 
 
-def _assigned(cells: DataFrame, places: list[str], level_periods: dict[int, str], least: int) -> DataFrame:
-    """Give each cell the first level at which enough trips without a level share its group."""
-    for level, period in level_periods.items():
-        left = F.sum(F.when(F.col("level").isNull(), F.col("trips"))).over(Window.partitionBy(*places, period))
+def _assigned(cells: DataFrame, places: list[str], level_periods: dict[int, list[str]], least: int) -> DataFrame:
+    """Give each cell the first level at which enough trips without a level share its group.
+
+    A level's period is named together with the longer ones around it, the longest first, so
+    that cells which lie together by places and the longest period serve every level.
+    """
+    for level, periods in level_periods.items():
+        left = F.sum(F.when(F.col("level").isNull(), F.col("trips"))).over(Window.partitionBy(*places, *periods))
         cells = cells.withColumn("level", F.coalesce("level", F.when(left >= least, level)))
     return cells
 
 
-def _published(cells: DataFrame, places: list[str], level_periods: dict[int, str]) -> DataFrame:
-    """Add up the cells of each level by place and by that level's period."""
-    period = F.coalesce(*[F.when(F.col("level") == level, F.col(c)) for level, c in level_periods.items()])
-    return (cells.where(F.col("level").isNotNull())
-            .groupBy("level", F.col(places[0]).alias("pickup_place"), F.col(places[1]).alias("dropoff_place"), period.alias("period_start"))
-            .agg(F.sum("trips").alias("trips"), (F.sum("total") / F.sum("trips")).alias("mean_total")))
-
-
 def publishable_trip_counts(valid: DataFrame, zones: DataFrame, least: int = 10) -> DataFrame:
     """Count each trip at the finest place and time that at least ``least`` trips share.
 
@@ -38,26 +34,41 @@ def publishable_trip_counts(valid: DataFrame, zones: DataFrame, least: int = 10)
     count once. Trips without a pickup time, or with a zone id that isn't in the lookup
     exactly once, are left out.
 
-    Trips are added up by zones, boroughs and hour, since those of one hour always go on
-    together, and what is left after level 2 by boroughs and hour. So no task orders the
-    trips of a busy borough.
+    Trips are added up by zone ids and hour, and what is left after level 2 by boroughs and
+    hour, so no task orders the trips of a busy borough. One shuffle by names and date then
+    serves the first two levels, and one by boroughs and month the others. Zones that share a
+    name go by the least of their ids, so that names needn't travel with the cells.
     """
-    lookup = bounded_broadcast(zones.select(integer_or_null(F.col("LocationID")).alias("id"), "Zone", "Borough").where("id is not null")
-                               .groupBy("id").agg(F.count("*").alias("n"), F.first("Zone").alias("zone"), F.first("Borough").alias("borough"))
-                               .where("n = 1").drop("n"))
+    known = (zones.select(integer_or_null(F.col("LocationID")).alias("id"), "Zone", "Borough").where("id is not null")
+             .groupBy("id").agg(F.count("*").alias("n"), F.first("Zone").alias("zone"), F.first("Borough").alias("borough"))
+             .where("n = 1").drop("n"))
+    lookup = bounded_broadcast(known.withColumn("name_id", F.min("id").over(Window.partitionBy("zone"))))
+    roles = {"from": "PULocationID", "to": "DOLocationID"}
+
     trips = valid.where(F.col(PICKUP).isNotNull()).distinct()
-    for role, key in (("from", "PULocationID"), ("to", "DOLocationID")):
-        trips = trips.join(lookup.select(F.col("id").alias(key), F.col("zone").alias(f"{role}_zone"), F.col("borough").alias(f"{role}_borough")), key)
-    cells = (trips.groupBy(*ZONES, *BOROUGHS, hour_start(F.col(PICKUP)).alias("hour"))
+    cells = (trips.groupBy(*roles.values(), hour_start(F.col(PICKUP)).alias("hour"))
              .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total"))
-             .withColumn("day", F.to_date("hour").cast("timestamp_ntz")))
-    fine = _assigned(cells.withColumn("level", F.lit(None).cast("int")), ZONES, {1: "hour", 2: "day"}, least)
-
-    coarse = (fine.where(F.col("level").isNull()).groupBy(*BOROUGHS, "hour", "day").agg(F.sum("trips").alias("trips"), F.sum("total").alias("total"))
+             .withColumn("day", F.to_date("hour")))
+    for role, key in roles.items():
+        cells = cells.join(lookup.select(F.col("id").alias(key), F.col("name_id").alias(f"{role}_name")), key)
+    names = ["from_name", "to_name"]
+    cells = cells.repartition(*names, "day").withColumn("level", F.lit(None).cast("int"))
+    cells = _assigned(cells, names, {1: ["day", "hour"], 2: ["day"]}, least)
+
+    for role, key in roles.items():
+        cells = cells.join(lookup.select(F.col("id").alias(key), F.col("zone").alias(f"{role}_zone"), F.col("borough").alias(f"{role}_borough")), key)
+    left = F.col("level").isNull()
+    groups = (cells.groupBy("level", *[F.when(left, F.col(f"{role}_borough")).otherwise(F.col(f"{role}_zone")).alias(place)
+                                       for role, place in zip(roles, PLACES, strict=True)],
+                            F.when(F.col("level") == 2, F.col("day").cast("timestamp_ntz")).otherwise(F.col("hour")).alias("hour"))
+              .agg(F.sum("trips").alias("trips"), F.sum("total").alias("total"))
+              .withColumn("day", F.to_date("hour").cast("timestamp_ntz"))
               .withColumn("month", F.make_date(F.year("day"), F.month("day"), F.lit(1)).cast("timestamp_ntz"))
-              .withColumn("level", F.lit(None).cast("int")))
-    coarse = _assigned(coarse, BOROUGHS, {3: "hour", 4: "day", 5: "month"}, least)
-    return _published(fine, ZONES, {1: "hour", 2: "day"}).union(_published(coarse, BOROUGHS, {3: "hour", 4: "day", 5: "month"}))
+              .repartition(*PLACES, "month"))
+    groups = _assigned(groups, PLACES, {3: ["month", "day", "hour"], 4: ["month", "day"], 5: ["month"]}, least)
+    period = F.when(F.col("level") == 5, F.col("month")).when(F.col("level") == 4, F.col("day")).otherwise(F.col("hour"))
+    return (groups.where(F.col("level").isNotNull()).groupBy("level", *PLACES, "month", period.alias("period_start"))
+            .agg(F.sum("trips").alias("trips"), (F.sum("total") / F.sum("trips")).alias("mean_total")).drop("month"))
 
 
 def _level_sql(level: int, places: str, period: str) -> str:
