double_recorded_trips: shuffle rows and readings once each

Symptom: Over 0.07 GB of trips (3 million rows) the query wrote and read 688 MB of shuffle data.
Evidence: Readings were counted twice, each with a shuffle of its own. Then every reading was sent to three slices of a minute, 262 MB alone, and the matches were joined back to whole rows by one more shuffle.
Fix: Slices are now five minutes long and only readings within a minute of an edge are copied to the next one. Whole rows meet the readings right there, so nothing is joined back. Readings that are alone in their slice are left out before equal ones are counted.
Effect: at 1 GB of input CPU 818 -> 475 s, shuffle 7.12 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.33 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 338 MB; at 6 GB of input CPU 4212 -> 2185 s, shuffle 42.85 -> 19.42 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 8.02 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 520 MB; with hot keys, at 1 GB of input CPU 852 -> 533 s, shuffle 7.08 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.33 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 395 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.times import epoch_micros
@@ -11,6 +11,10 @@ from fareline.schema import DROPOFF, PICKUP
 #: What two records of one trip have in common, but for small differences.
 READING = ["PULocationID", "DOLocationID", PICKUP, DROPOFF, "trip_distance"]
 
+#: Length of a slice of time, in the greatest difference of two pickups. Longer slices have
+#: fewer readings at their edges, and more to compare.
+SLICE = 5
+
 
 def double_recorded_trips(valid: DataFrame, seconds: int = 60, miles: float = 0.105) -> DataFrame:
     """Each trip row that another row also describes, with ``matches``, the number of those.
@@ -19,27 +23,34 @@ def double_recorded_trips(valid: DataFrame, seconds: int = 60, miles: float = 0.
     apart, and distances that are equal or less than ``miles`` apart. NaN equals NaN; a row
     without a zone or a time matches none. Exact copies of a row match each other.
 
-    Rows with the same reading are first counted as one, so any number of copies costs no
-    more than a single row. A reading then meets those of its route whose pickups lie in the
-    same or a neighbouring slice of ``seconds``, so a busy route is the work of many tasks.
-    Only matched readings are joined back to the whole rows.
+    A row meets the readings of its route whose pickups lie in the same slice of time, so a
+    busy route is the work of many tasks; readings near the edge of a slice are copied to the
+    next one. Those that are alone in their slice are left out early, and equal ones are
+    counted as one, so copies of a row aren't compared with each other. Rows and readings are
+    shuffled once, by route and slice, and every step takes place there.
     """
     micros = seconds * 1_000_000
+    width = SLICE * micros
+    route = ["PULocationID", "DOLocationID", "slice"]
+
+    def slice_of(at: Column) -> Column:
+        return F.call_function("div", at - F.pmod(at, F.lit(width)), F.lit(width))
+
     up, down = epoch_micros(F.col(PICKUP)), epoch_micros(F.col(DROPOFF))
-    readings = (valid.select(*READING).dropna(subset=READING[:4]).groupBy(*READING).agg(F.count("*").alias("n"))
-                .select("*", up.alias("up"), down.alias("down"))
-                .withColumn("slice", F.call_function("div", F.col("up") - F.pmod("up", F.lit(micros)), F.lit(micros))))
-    others = readings.select(
-        F.col("PULocationID"), F.col("DOLocationID"), F.explode(F.array(*[F.col("slice") + k for k in (-1, 0, 1)])).alias("slice"),
-        F.col("up").alias("other_up"), F.col("down").alias("other_down"), F.col("trip_distance").alias("other_distance"),
-        F.col("n").alias("other_n"))
-    near = ((F.abs(F.col("up") - F.col("other_up")) <= micros) & (F.abs(F.col("down") - F.col("other_down")) <= micros)
+    rows = (valid.dropna(subset=READING[:4]).withColumn("slice", slice_of(up))
+            .withColumn("_row", F.monotonically_increasing_id()))
+    others = (valid.select(*READING).dropna(subset=READING[:4])
+              .select("PULocationID", "DOLocationID", up.alias("other_up"), down.alias("other_down"), F.col("trip_distance").alias("other_distance"),
+                      F.explode(F.sequence(slice_of(up - micros), slice_of(up + micros))).alias("slice"))
+              .withColumn("together", F.count("*").over(Window.partitionBy(*route))).where("together > 1")
+              .groupBy(*route, "other_up", "other_down", "other_distance").agg(F.count("*").alias("n")))
+    near = ((F.abs(up - F.col("other_up")) <= micros) & (F.abs(down - F.col("other_down")) <= micros)
             & ((F.col("trip_distance") == F.col("other_distance")) | (F.abs(F.col("trip_distance") - F.col("other_distance")) < miles)))
-    route = ["PULocationID", "DOLocationID", "slice"]
-    # a reading also meets itself: its copies count, the row itself doesn't
-    matched = (readings.join(others, route).where(near).groupBy(*route, *READING[2:])
-               .agg((F.sum("other_n") - 1).alias("matches")).where("matches > 0").drop("slice"))
-    return valid.join(matched, READING).select(*valid.columns, "matches")
+    same = (up == F.col("other_up")) & (down == F.col("other_down")) & (F.col("trip_distance") == F.col("other_distance"))
+    # a row also meets its own reading: its copies count, the row itself doesn't
+    return (rows.join(others, route).where(near).withColumn("meets", F.col("n") - F.when(same, 1).otherwise(0)).where("meets > 0")
+            .groupBy(*route, "_row").agg(*[F.first(c).alias(c) for c in valid.columns if c not in route], F.sum("meets").alias("matches"))
+            .select(*valid.columns, "matches"))
 
 
 DOUBLE_RECORDED_TRIPS_SQL = """WITH v AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM trip_records

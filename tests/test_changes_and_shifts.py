@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.plans import repeats, reports, shifts
 from rows import NAN, raw_frame
@@ -28,6 +30,29 @@ def test_near_equal_records_are_found_over_the_edge_of_a_slice(spark):
     assert seen == [("10:00:59", 1), ("10:01:59", 3), ("10:02:59", 2), ("10:02:59", 2), ("12:00:00", 1), ("12:00:30", 1)]
 
 
+def test_double_records_equal_those_of_all_pairs(spark):
+    draw = random.Random(3)
+    rows = [_trip(f"10:{draw.randrange(3, 12):02}:{draw.choice((0, 1, 30, 59)):02}", f"11:0{draw.randrange(3)}:00", draw.choice((1.0, 1.1, 1.3, NAN)), draw.randrange(1, 3))
+            for _ in range(120)]
+    rows += [rows[0]] * 30 + [_trip("23:00:00", "23:10:00", 1.0)]
+    raw = raw_frame(spark, rows).withColumn("extra", F.lit(-0.0)).withColumn("airport_fee", F.lit(None).cast("double"))
+
+    def near(a, b):
+        miles = a.trip_distance == b.trip_distance or abs(a.trip_distance - b.trip_distance) < 0.105 or math.isnan(a.trip_distance + b.trip_distance) and math.isnan(a.trip_distance) == math.isnan(b.trip_distance)
+        return (a.PULocationID == b.PULocationID and miles and abs(a.tpep_pickup_datetime - b.tpep_pickup_datetime).seconds <= 60
+                and abs(a.tpep_dropoff_datetime - b.tpep_dropoff_datetime).seconds <= 60)
+
+    every = raw.collect()
+    expected = [(*r, n) for i, r in enumerate(every) if (n := sum(near(r, x) for j, x in enumerate(every) if i != j))]
+    assert sorted(map(repr, map(tuple, repeats.double_recorded_trips(raw).collect()))) == sorted(map(repr, expected))
+    assert repeats.double_recorded_trips(raw.limit(0)).isEmpty()
+
+
+def test_rows_and_readings_are_shuffled_once_each(spark):
+    plan = repeats.double_recorded_trips(raw_frame(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def _best_split(counts, min_days, penalty):
     """Every split in turn; of equal ones the first by number of stretches, then by their starts."""
     days, ranked = len(counts), []
